@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from exposure_engine.functions.labels import arm_label, default_device, device_usage
 from exposure_engine.functions.timecols import ntz
-from exposure_engine.sources.schemas import VISITOR_STAGE, VISITOR_TABLE
+from exposure_engine.sources.schemas import VISITOR_TABLE
 from exposure_engine.sources.tables import Sources
 from exposure_engine.spec import ExperimentSpec
 
@@ -65,9 +65,10 @@ def entry_status(visitors: DataFrame, sources: Sources) -> DataFrame:
     return v.withColumn("entry_status", status)
 
 
-def visitor_stage_columns(visitors: DataFrame, spec: ExperimentSpec) -> DataFrame:
-    """The nineteen visitor-stage columns from an attributed visitor rollup."""
+def visitor_stage_columns(visitors: DataFrame, spec: ExperimentSpec, extra: list[str] = ()) -> DataFrame:
+    """The nineteen visitor-stage columns from an attributed visitor rollup (after any extra keys)."""
     return visitors.select(
+        *extra,
         F.lit(VISITOR_TEST_TYPE).alias("test_type_id"),
         F.col("real_visitor_id").alias("visitor_id"),
         "shopper_key",
@@ -87,7 +88,7 @@ def visitor_stage_columns(visitors: DataFrame, spec: ExperimentSpec) -> DataFram
         F.col("first_fv_date").alias("touch_date"),
         ntz(spec.stamp).alias("record_update_stamp"),
         "session_exclusion_type",
-    ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in VISITOR_STAGE.fields])
+    )
 
 
 def not_excluded(visitor_stage: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def not_excluded(visitor_stage: DataFrame) -> DataFrame:
     return visitor_stage.where(F.col("session_exclusion_type") == 0)
 
 
-def attach_names(visitor_stage: DataFrame, sources: Sources) -> DataFrame:
+def attach_names(visitor_stage: DataFrame, sources: Sources, extra: list[str] = ()) -> DataFrame:
     """Published rows: not-excluded visitors with experiment, variant and device names.
 
     A missing experiment or variant row drops the visitor; an unknown device keeps it.
@@ -116,4 +117,4 @@ def attach_names(visitor_stage: DataFrame, sources: Sources) -> DataFrame:
     v = not_excluded(visitor_stage).join(experiments, "test_id").join(variants, "test_sub_id")
     v = v.join(devices, "initial_device_type_id", "left")
     v = v.withColumn("exposed_to_test", F.lit(1)).withColumnRenamed("is_filtered_out", "is_hopper")
-    return v.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in VISITOR_TABLE.fields])
+    return v.select(*extra, *VISITOR_TABLE.fieldNames())

@@ -18,11 +18,13 @@ stage, so the visitor level never has to join the large session tables again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.labels import alt_control_flag, control_flag, exclusion_flag, non_permanent
-from exposure_engine.functions.timecols import ntz, round_to_minute
+from exposure_engine.functions.timecols import date_lit, ntz, round_to_minute
 from exposure_engine.sources.schemas import SUBSESSION_STAGE
 from exposure_engine.sources.tables import Sources, conform
 from exposure_engine.spec import ExperimentSpec
@@ -44,17 +46,27 @@ def experiment_keys(spec: ExperimentSpec) -> list[str]:
     return [] if spec.feature_id is not None else ["feature_id"]
 
 
-def in_window_assignments(assignments: DataFrame, spec: ExperimentSpec) -> DataFrame:
+def stage_keys(spec: ExperimentSpec, end_dates: tuple | None = None) -> list[str]:
+    """Keys that separate independent results: the experiment (when several) and the window end."""
+    return experiment_keys(spec) + (["end_date"] if end_dates is not None else [])
+
+
+def in_window_assignments(assignments: DataFrame, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
     """Visitor-targeted, subsession-tracked, non-permanent assignments recorded in the window.
 
     The window is inclusive at both ends; its end is midnight at the start of end_date.
-    All four predicates reach the Parquet scan.
+    With after, only assignments recorded strictly after that instant count (the later
+    part of a window being merged into a stored stage). All predicates reach the scan.
     """
+    recorded = F.col("recorded_date")
+    in_window = recorded.between(ntz(spec.window_start), ntz(spec.window_end))
+    if after is not None:
+        in_window = in_window & (recorded > ntz(after))
     return assignments.where(
         non_permanent(F.col("permanent_treatment"))
         & (F.col("target_type_id") == VISITOR_TARGET)
         & (F.col("tracking_type_id") == SUBSESSION_TRACKING)
-        & F.col("recorded_date").between(ntz(spec.window_start), ntz(spec.window_end))
+        & in_window
     ).select("treatment_tracking_id", F.col("tracking_id").alias("subsession_id"), "recorded_date")
 
 
@@ -85,10 +97,10 @@ def first_touches(touches: DataFrame, feature_id: int | None, keys: list[str]) -
     return t.groupBy("treatment_tracking_id", *keys).agg(F.min("created").alias("first_touch"))
 
 
-def combinations(sources: Sources, spec: ExperimentSpec) -> DataFrame:
+def combinations(sources: Sources, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
     """Assignment x variant (x touch) rows of the experiment, with their subsession."""
     keys = experiment_keys(spec)
-    c = in_window_assignments(sources.assignments, spec).join(
+    c = in_window_assignments(sources.assignments, spec, after).join(
         assigned_variants(sources, spec.feature_id), "treatment_tracking_id"
     )
     if spec.touched:
@@ -111,17 +123,39 @@ def identified_sessions(sessions: DataFrame, clean_only: bool = False) -> DataFr
     return s
 
 
-def subsession_stage(sources: Sources, spec: ExperimentSpec) -> DataFrame:
+def by_end_date(combos: DataFrame, first_end: dt.date, last_end: dt.date) -> DataFrame:
+    """Repeat each combination under every window end date E in [first_end, last_end] whose
+    window (ending at E 00:00:00, inclusive) contains its recorded_date.
+
+    The fan-out is bounded by the number of end dates, a parameter; grouping by
+    end_date then computes every window's stage in one pass.
+    """
+    day = F.to_date("recorded_date")
+    earliest = F.when(F.col("recorded_date") == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+    # recorded_date never exceeds last_end's midnight, so the sequence is never empty
+    lo = F.greatest(earliest, date_lit(first_end))
+    return combos.withColumn("end_date", F.explode(F.sequence(lo, date_lit(last_end))))
+
+
+def subsession_stage(
+    sources: Sources, spec: ExperimentSpec, end_dates: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """One row per exposed subsession, with the declared stage columns plus the carried ones.
 
     Every aggregate is a min, max or distinct count, so repeated input rows change nothing.
     Each max is independent: a subsession holding control 10 and treatment 11 gets
     variant 11 and the control flag, and counts two variants.
+
+    With end_dates (first, last), the stage of every window from spec.start_date to each
+    end date in that range is computed at once, keyed by an extra end_date column.
     """
-    keys = experiment_keys(spec)
+    keys = stage_keys(spec, end_dates)
     exposure_time = "first_touch" if spec.touched else "recorded_date"
-    feature = [] if keys else [F.max("feature_id").alias("feature_id")]
-    per_subsession = combinations(sources, spec).groupBy(*keys, "subsession_id").agg(
+    feature = [] if "feature_id" in keys else [F.max("feature_id").alias("feature_id")]
+    combos = combinations(sources, spec)
+    if end_dates is not None:
+        combos = by_end_date(combos, *end_dates)
+    per_subsession = combos.groupBy(*keys, "subsession_id").agg(
         F.max("feature_value_id").alias("feature_value_id"),
         *feature,
         F.max("fv_is_control").alias("fv_is_control"),
@@ -133,9 +167,15 @@ def subsession_stage(sources: Sources, spec: ExperimentSpec) -> DataFrame:
         F.min("first_touch").alias("first_touch"),
         F.count_distinct("feature_value_id").cast("int").alias("fv_count"),
     )
+    return finish_stage(per_subsession, sources, spec, keys)
+
+
+def finish_stage(per_subsession: DataFrame, sources: Sources, spec: ExperimentSpec, keys: list[str]) -> DataFrame:
+    """Look up each subsession's identified session, one row per subsession, and round the exposure time."""
     sessions = identified_sessions(sources.sessions, spec.clean_sessions_only)
     stage = per_subsession.join(sessions, "session_id")
     return stage.select(
+        *[k for k in keys if k != "feature_id"],
         *[c for c in SUBSESSION_STAGE.fieldNames() if c not in ("fv_date", "se_exclusion_type")],
         round_to_minute(F.col("first_exposure")).alias("fv_date"),
         exclusion_flag(F.col("exclusion_type_id")).alias("se_exclusion_type"),

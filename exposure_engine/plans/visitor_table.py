@@ -6,6 +6,7 @@ page filter); Catalyst sees the whole job and plans it as one query.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,13 @@ def page_filtered_stage(stage: DataFrame, sources: Sources, spec: ExperimentSpec
     return pages.apply_page_filter(stage, sources.page_views, spec) if spec.pages else stage
 
 
+def _extra_keys(stage: DataFrame) -> list[str]:
+    return ["end_date"] if "end_date" in stage.columns else []
+
+
 def visitor_rollup(stage: DataFrame, sources: Sources, spec: ExperimentSpec) -> DataFrame:
     """Visitor-level rollup with the first subsession's carried columns."""
-    keys = exposures.experiment_keys(spec)
+    keys = exposures.experiment_keys(spec) + _extra_keys(stage)
     order = visitors.first_order(spec)
     by_session = visitors.session_rollup(stage, keys, order)
     return visitors.visitor_rollup(by_session, keys, sources.shoppers)
@@ -53,12 +58,12 @@ def visitor_stage(stage: DataFrame, sources: Sources, spec: ExperimentSpec) -> D
     if spec.drop_alt_control:
         v = v.where(F.col("first_fv_is_alt_control") == 0)
     v = attribution.attach_entry(v, sources)
-    return attribution.visitor_stage_columns(v, spec)
+    return attribution.visitor_stage_columns(v, spec, _extra_keys(stage))
 
 
 def published_rows(visitor_stage_df: DataFrame, sources: Sources) -> DataFrame:
-    """The 21-column published table from the visitor stage."""
-    return attribution.attach_names(visitor_stage_df, sources)
+    """The 21-column published table from the visitor stage (after any extra keys)."""
+    return attribution.attach_names(visitor_stage_df, sources, _extra_keys(visitor_stage_df))
 
 
 def build_stages(sources: Sources, spec: ExperimentSpec) -> Stages:
@@ -71,3 +76,10 @@ def build_stages(sources: Sources, spec: ExperimentSpec) -> Stages:
 def visitor_table(sources: Sources, spec: ExperimentSpec) -> DataFrame:
     """The published rows of one run (or of every experiment when spec.feature_id is None)."""
     return build_stages(sources, spec).published
+
+
+def visitor_tables_by_end_date(sources: Sources, spec: ExperimentSpec, first_end: dt.date) -> DataFrame:
+    """The published rows of every window from spec.start_date to each end date from first_end
+    to spec.end_date, in one plan, keyed by end_date."""
+    stage = exposures.subsession_stage(sources, spec, end_dates=(first_end, spec.end_date))
+    return published_rows(visitor_stage(page_filtered_stage(stage, sources, spec), sources, spec), sources)

@@ -33,20 +33,25 @@ def check_schema(table: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """Read one Parquet table and keep exactly its declared columns, in declared order.
-
-    The file schema comes from the Parquet footers, so the check costs no data scan.
+def read_table(
+    spark: SparkSession, path: str, table: str, schema: StructType | None = None, verify: bool = False
+) -> DataFrame:
+    """Read one Parquet table with its declared schema.
+
+    Spark fails the scan when a stored column has another type. With verify, the
+    Parquet footer schema is checked first, which also fails on a missing column
+    (a declared-schema read alone would return nulls for it); the check reads
+    footers only, never data.
     """
     declared = schema or SOURCE_SCHEMAS[table]
-    df = spark.read.parquet(path)
-    check_schema(table, df.schema, declared)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    if verify:
+        check_schema(table, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Coerce a frame to a declared stage schema: the declared columns, by name, cast to their types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
@@ -77,8 +82,21 @@ class Sources:
         if name not in DIMENSION_TABLES:
             return False
         if name not in self._small:
-            self._small[name] = within_rows(self.tables[name], self.max_broadcast_rows)
-        return self._small[name]
+            self.check_dimensions()
+        return self._small.get(name, False)
+
+    def check_dimensions(self) -> None:
+        """Size-check every loaded dimension in one job: at most max_broadcast_rows + 1 rows each are read."""
+        names = [n for n in DIMENSION_TABLES if n in self.tables and n not in self._small]
+        if not names:
+            return
+        probes = [self.tables[n].limit(self.max_broadcast_rows + 1).select(F.lit(n).alias("t")) for n in names]
+        union = probes[0]
+        for p in probes[1:]:
+            union = union.unionAll(p)
+        counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for n in names:
+            self._small[n] = counts.get(n, 0) <= self.max_broadcast_rows
 
     def as_broadcast(self, name: str, df: DataFrame) -> DataFrame:
         """df, derived from dimension `name` by filters and projections, hinted for broadcast
@@ -101,13 +119,15 @@ def load_sources(
     root: str,
     tables: tuple[str, ...] | None = None,
     locations: Mapping[str, str] | None = None,
+    verify: bool = False,
 ) -> Sources:
-    """Read the tracking tables found under root (one ``<name>.parquet`` each).
+    """Read the tracking tables found under root (one ``<name>.parquet`` each) with their
+    declared schemas.
 
-    ``locations`` may point individual tables elsewhere. Only the requested tables
-    are opened; every one is checked against its declared schema.
+    ``locations`` may point individual tables elsewhere. Only the requested tables are
+    opened. With verify, every table's footer schema is checked against its declaration.
     """
     names = tables or tuple(SOURCE_SCHEMAS)
     locations = locations or {}
-    frames = {n: read_table(spark, locations.get(n, table_path(root, n)), n) for n in names}
+    frames = {n: read_table(spark, locations.get(n, table_path(root, n)), n, verify=verify) for n in names}
     return Sources(frames)
