@@ -25,7 +25,7 @@ UNKNOWN_VARIANT = "unknown_variant"
 REFERENCES = [
     ("assignment_variants", "treatment_tracking_id", "assignments", "treatment_tracking_id", None),
     ("touches", "treatment_tracking_id", "assignments", "treatment_tracking_id", None),
-    ("assignments", "tracking_id", "subsessions", "subsession_id", F.col("tracking_type_id") == 2),
+    ("assignments", "tracking_id", "subsessions", "subsession_id", "tracking_type_id = 2"),
     ("assignment_variants", "feature_value_id", "variants", "feature_value_id", None),
     ("variants", "feature_id", "experiments", "feature_id", None),
     ("touches", "feature_id", "experiments", "feature_id", None),
@@ -71,7 +71,7 @@ def orphan_reference_counts(sources: Sources) -> DataFrame:
     for child, ccol, parent, pcol, cond in REFERENCES:
         c = sources.tables[child]
         if cond is not None:
-            c = c.where(cond)
+            c = c.where(F.expr(cond))
         c = c.select(F.col(ccol).alias("k")).where(F.col("k").isNotNull())
         p = sources.tables[parent].select(F.col(pcol).alias("k")).distinct()
         if sources.broadcastable(parent):
