@@ -59,7 +59,21 @@ def sql_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    """Row lists equal; floats are rounded to 6 places, so two sums that differ only in
+    addition order may straddle a digit and land one unit apart."""
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)) for g, w in zip(got, want)
+    )
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    assert got == want
+    assert same_rows(got, want), [(g, w) for g, w in zip(got, want) if g != w][:3]

@@ -41,6 +41,35 @@ JOBS = {
     "hopper_code_counts": readouts.hopper_code_counts,
     "stage_funnel_counts": readouts.stage_funnel_counts,
     "subsession_stage_upsert": upkeep.subsession_stage_upsert,
+    "visitor_table_id_bounds": standard.visitor_table_id_bounds,
+    "visitor_table_first_by_time": standard.visitor_table_first_by_time,
+    "publish_rerun_replace": standard.publish_rerun_replace,
+    "exposures_ranked_by_time": standard.exposures_ranked_by_time,
+    "visitor_entry_attribution": standard.visitor_entry_attribution,
+    "visitor_device_profile": standard.visitor_device_profile,
+    "all_experiments_arm_counts": readouts.all_experiments_arm_counts,
+    "daily_first_exposures": readouts.daily_first_exposures,
+    "device_usage_by_arm": readouts.device_usage_by_arm,
+    "channel_group_by_arm": readouts.channel_group_by_arm,
+    "region_by_arm": readouts.region_by_arm,
+    "new_visitor_share_by_arm": readouts.new_visitor_share_by_arm,
+    "shopper_share_by_arm": readouts.shopper_share_by_arm,
+    "promo_entry_counts": readouts.promo_entry_counts,
+    "touch_rate_by_variant": readouts.touch_rate_by_variant,
+    "mode_difference_visitors": readouts.mode_difference_visitors,
+    "experiment_overlap_pairs": readouts.experiment_overlap_pairs,
+    "experiments_per_visitor_histogram": readouts.experiments_per_visitor_histogram,
+    "page_reach_by_arm": readouts.page_reach_by_arm,
+    "page_filter_effect": readouts.page_filter_effect,
+    "variant_daily_assignments": readouts.variant_daily_assignments,
+    "cumulative_end_date_counts": readouts.cumulative_end_date_counts,
+    "source_validation": upkeep.source_validation,
+    "orphan_reference_counts": upkeep.orphan_reference_counts,
+    "late_page_view_report": upkeep.late_page_view_report,
+    "quarantine_assignments": upkeep.quarantine_assignments,
+    "visitor_identity_components": upkeep.visitor_identity_components,
+    "person_arm_conflicts": upkeep.person_arm_conflicts,
+    "exposure_delay_by_variant": upkeep.exposure_delay_by_variant,
 }
 
 
@@ -56,7 +85,9 @@ def test_matches_reference_sf001(spark, name):
 
 ODD = ["touched_subsession_stage", "assigned_subsession_stage", "visitor_stage", "visitor_table_touched",
        "visitor_table_assigned_pages", "visitor_table_all_experiments", "duplicate_assignment_report",
-       "mismatched_touch_report", "touch_delay_minutes"]
+       "mismatched_touch_report", "touch_delay_minutes", "visitor_device_profile", "source_validation",
+       "orphan_reference_counts", "late_page_view_report", "quarantine_assignments",
+       "visitor_identity_components", "experiment_overlap_pairs", "exposure_delay_by_variant"]
 
 
 @pytest.mark.parametrize("name", ODD)
