@@ -209,8 +209,14 @@ def late_page_view_report(page_views: DataFrame, num_slices: int | None = None)
     if lo is None:
         return page_views.sparkSession.createDataFrame([], "view_date date, row_count bigint, late_rows bigint, max_lag_seconds bigint")
     width = (hi - lo) // n + 1
-    sliced = page_views.select(
-        "navigation_id", "time_stamp", ((F.col("navigation_id") - F.lit(lo)) / F.lit(width)).cast("long").alias("slice")
+    # copies share a navigation_id and a time stamp: fold them into one weighted row first
+    # (map-side combined), so a heavily repeated id cannot load one window partition
+    folded = page_views.groupBy("navigation_id").agg(F.max("time_stamp").alias("time_stamp"), F.count(F.lit(1)).alias("copies"))
+    sliced = folded.select(
+        "navigation_id",
+        "time_stamp",
+        "copies",
+        ((F.col("navigation_id") - F.lit(lo)) / F.lit(width)).cast("long").alias("slice"),
     )
     maxima = sliced.groupBy("slice").agg(F.max("time_stamp").alias("slice_max"))
     prior = maxima.select(
@@ -221,10 +227,10 @@ def late_page_view_report(page_views: DataFrame, num_slices: int | None = None)
     running = F.greatest(F.col("before"), F.col("local_before"))
     lag = epoch_seconds(running) - epoch_seconds(F.col("time_stamp"))
     flagged = local.join(F.broadcast(prior), "slice").select(
-        F.to_date("time_stamp").alias("view_date"), F.when(running > F.col("time_stamp"), lag).alias("lag")
+        F.to_date("time_stamp").alias("view_date"), "copies", F.when(running > F.col("time_stamp"), lag).alias("lag")
     )
     return flagged.groupBy("view_date").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count("lag").alias("late_rows"),
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(F.col("lag").isNotNull(), F.col("copies")).otherwise(0)).alias("late_rows"),
         F.floor(F.max("lag")).cast("long").alias("max_lag_seconds"),
     )
