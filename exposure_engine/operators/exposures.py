@@ -82,9 +82,20 @@ def experiment_variants(variants: DataFrame, feature_id: int | None) -> DataFram
 
 
 def assigned_variants(sources: Sources, feature_id: int | None) -> DataFrame:
-    """assignment_variants rows whose variant belongs to the experiment, with the variant's flags."""
+    """Distinct (tracking record, variant) pairs of the experiment, with the variant's flags.
+
+    Repeated variant rows of one tracking record are folded into a set per record before
+    the record's assignments meet them (partially aggregated, so a record holding a large
+    share of the log collapses map-side); the join then emits at most one row per
+    assignment and distinct variant, never assignment copies times variant copies. The
+    set is bounded by the number of variants. Exploding it keeps the partitioning by
+    treatment_tracking_id, which the join with the assignments reuses.
+    """
     v = sources.as_broadcast("variants", experiment_variants(sources.variants, feature_id))
-    return sources.assignment_variants.join(v, "feature_value_id")
+    cols = ["feature_value_id", "feature_id", "fv_is_control", "fv_is_alt_control"]
+    pairs = sources.assignment_variants.select("treatment_tracking_id", "feature_value_id").join(v, "feature_value_id")
+    sets = pairs.groupBy("treatment_tracking_id").agg(F.collect_set(F.struct(*cols)).alias("vs"))
+    return sets.select("treatment_tracking_id", F.explode("vs").alias("v")).select("treatment_tracking_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
 def first_touches(touches: DataFrame, feature_id: int | None, keys: list[str]) -> DataFrame:

@@ -62,3 +62,23 @@ def test_cumulative_windows_match_separate_runs(spark):
     for end in (dt.date(2025, 3, 14), dt.date(2025, 3, 17), dt.date(2025, 3, 20)):
         alone = visitor_table(src, spec.replace(end_date=end))
         assert rows_of(by_end.where(F.col("end_date") == end).drop("end_date")) == rows_of(alone)
+
+
+def test_hot_tracking_record_joins_once_per_distinct_variant(spark):
+    src = load_sources(spark, data_dir("sf0.01"))
+    in_window = exposures.in_window_assignments(src.assignments, standard.STANDARD)
+    hot = in_window.join(exposures.assigned_variants(src, standard.MAIN_EXPERIMENT), "treatment_tracking_id")
+    ttid = hot.select("treatment_tracking_id").first()[0]
+    # one tracking record repeated 60 times in the assignment log and 40 times in the variant log
+    a = src.assignments.where(F.col("treatment_tracking_id") == ttid)
+    av = src.assignment_variants.where(F.col("treatment_tracking_id") == ttid)
+    heavy = src.with_table("assignments", src.assignments.unionAll(a.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(59)))).drop("copy")))
+    heavy = heavy.with_table("assignment_variants", src.assignment_variants.unionAll(av.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(39)))).drop("copy")))
+    pairs = exposures.in_window_assignments(heavy.assignments, standard.STANDARD).join(
+        exposures.assigned_variants(heavy, standard.MAIN_EXPERIMENT), "treatment_tracking_id"
+    )
+    rows = pairs.where(F.col("treatment_tracking_id") == ttid).count()
+    assignments = exposures.in_window_assignments(heavy.assignments, standard.STANDARD).where(F.col("treatment_tracking_id") == ttid).count()
+    variants = av.select("feature_value_id").distinct().count()
+    assert rows <= assignments * variants
+    assert rows_of(exposures.subsession_stage(heavy, standard.STANDARD)) == rows_of(exposures.subsession_stage(src, standard.STANDARD))
