@@ -3,10 +3,12 @@
 The graph has visitor ids as nodes; two visitors are linked when they appear with the
 same non-null shopper key, and links are transitive. Components are found by min-label
 propagation over the visitor-key bipartite graph: every round, each key takes the
-smallest label of its visitors and each visitor the smallest label of its keys, until
-no label changes. Every round is two grouped joins (partially aggregated, so a key
-shared by very many visitors costs one row per task) and ends by writing the labels to
-the run's folder, which cuts the lineage so a lost executor never replays earlier rounds.
+smallest label of its visitors and each visitor the smallest label of its keys, then the
+current label of that label (pointer jumping, so long chains shrink geometrically), until
+no label changes. Every round is two grouped joins (partially aggregated, so a key shared
+by very many visitors costs one row per task) and one lookup join, and ends by writing
+the labels to the run's folder, which cuts the lineage so a lost executor never replays
+earlier rounds.
 """
 
 from __future__ import annotations
@@ -36,11 +38,19 @@ def visitor_components(spark: SparkSession, shoppers: DataFrame, work_dir: str,
     for rnd in range(1, max_rounds + 1):
         key_label = edges.join(labels, "visitor_id").groupBy("shopper_key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "shopper_key").groupBy("visitor_id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "visitor_id", "left").select(
+        proposed = labels.join(offered, "visitor_id", "left").select(
             "visitor_id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("changed"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("proposed"),
         )
+        # pointer jumping: a visitor also takes the current label of its label (a visitor id of
+        # the same component, never larger), which shortens chains geometrically
+        jump = labels.select(F.col("visitor_id").alias("proposed"), F.col("label").alias("via"))
+        updated = proposed.join(jump, "proposed", "left").select(
+            "visitor_id",
+            F.least(F.col("proposed"), F.coalesce(F.col("via"), F.col("proposed"))).alias("new_label"),
+            "label",
+        ).select("visitor_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
         path = f"{work_dir}/labels-{rnd}"
         updated.write.parquet(path)
         stored = spark.read.parquet(path)

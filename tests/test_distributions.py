@@ -124,3 +124,12 @@ def test_quarantine_covers_every_record_once(spark):
     ).fetchone()[0]
     assert quarantined.where(F.col("reason") == "conflicting_repeat").count() == conflicting
     assert quarantined.select("treatment_tracking_id").distinct().count() == quarantined.count() <= total
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # visitors 1..64 in a path, neighbours sharing one key; plain propagation needs 64 rounds
+    pairs = [(i, 2000 + i) for i in range(1, 65)] + [(i + 1, 2000 + i) for i in range(1, 64)]
+    df = spark.createDataFrame(pairs, "visitor_id bigint, shopper_key bigint")
+    got = identity.visitor_components(spark, df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), max_rounds=12).collect()
+    assert {r["visitor_id"] for r in got} == set(range(1, 65))
+    assert all(r["component_id"] == 1 and r["component_size"] == 64 for r in got)
