@@ -7,11 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of this library is written for. AQE re-plans joins and coalesces
-# partitions at run time and splits skewed join partitions.
+# partitions at run time and splits skewed join partitions. Streaming state (the exact
+# repeat removal keeps every distinct row) lives in RocksDB on local disk, with
+# changelog checkpoints, instead of executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -99,7 +99,12 @@ def maintain_session_page_counts(spark: SparkSession, folder: str, out: str, che
 
 
 def dedup_stream(rows: DataFrame) -> DataFrame:
-    """Every distinct whole row once, however late its repeat arrives (nulls compare equal)."""
+    """Every distinct whole row once, however late its repeat arrives (nulls compare equal).
+
+    No watermark bounds the state, since a watermark would drop a late original along
+    with late repeats; the state holds one key per distinct row, so run it with the
+    RocksDB state store (see exposure_engine.session.RECOMMENDED_CONF).
+    """
     return rows.dropDuplicates()
 
 
