@@ -1,14 +1,17 @@
 """Linking visitor ids that share shopper accounts into persons.
 
 The graph has visitor ids as nodes; two visitors are linked when they appear with the
-same non-null shopper key, and links are transitive. Components are found by min-label
-propagation over the visitor-key bipartite graph: every round, each key takes the
-smallest label of its visitors and each visitor the smallest label of its keys, then the
-current label of that label (pointer jumping, so long chains shrink geometrically), until
-no label changes. Every round is two grouped joins (partially aggregated, so a key shared
-by very many visitors costs one row per task) and one lookup join, and ends by writing
-the labels to the run's folder, which cuts the lineage so a lost executor never replays
-earlier rounds.
+same non-null shopper key, and links are transitive. Each key first links its visitors
+to its smallest visitor (a star, never all pairs). Components are then found with the
+large-star / small-star rounds of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (SoCC 2014): edges are kept as (larger, smaller) pairs; large-star hangs every
+larger neighbour of a node on the smallest id of that node's neighbourhood, small-star
+hangs a node and its smaller neighbours on the smallest of them. Rounds repeat until the
+edge set stops changing, which takes O(log^2 n) rounds; the graph is then a star around
+each component's smallest id. Every step is a grouped minimum (partially aggregated, so
+a node with very many neighbours costs one row per task) and a join back to the edges;
+no neighbour list is ever collected. Each round's edges are written to the run's folder,
+which cuts the lineage so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -28,38 +31,52 @@ def shopper_edges(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def visitor_components(spark: SparkSession, shoppers: DataFrame, work_dir: str, max_rounds: int = 1000) -> DataFrame:
+def _oriented(a: str, b: str, df: DataFrame) -> DataFrame:
+    """Distinct (u, v) edges with u > v, self loops dropped."""
+    return (
+        df.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("n")).select("u", F.least("u", "n").alias("m"))
+    hung = both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    return _oriented("v", "m", hung)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    hung = edges.join(smallest, "u").select("v", "m").unionByName(smallest.select(F.col("u").alias("v"), "m"))
+    return _oriented("v", "m", hung)
+
+
+def visitor_components(spark: SparkSession, shoppers: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
     """One row per visitor id of shoppers other than 0: its component (smallest visitor id) and size."""
-    edges = shopper_edges(shoppers)
+    links = shopper_edges(shoppers)
     nodes = shoppers.where(F.col("visitor_id") != UNIDENTIFIED_VISITOR).select("visitor_id").distinct()
-    path = f"{work_dir}/labels-0"
-    nodes.select("visitor_id", F.col("visitor_id").alias("label")).write.parquet(path)
-    labels = spark.read.parquet(path)
+    key_min = links.groupBy("shopper_key").agg(F.min("visitor_id").alias("key_min"))
+    path = f"{work_dir}/edges-0"
+    _oriented("visitor_id", "key_min", links.join(key_min, "shopper_key")).write.parquet(path)
+    edges = spark.read.parquet(path)
+    size = edges.count()
     for rnd in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "visitor_id").groupBy("shopper_key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "shopper_key").groupBy("visitor_id").agg(F.min("key_label").alias("offered"))
-        proposed = labels.join(offered, "visitor_id", "left").select(
-            "visitor_id",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("proposed"),
-        )
-        # pointer jumping: a visitor also takes the current label of its label (a visitor id of
-        # the same component, never larger), which shortens chains geometrically
-        jump = labels.select(F.col("visitor_id").alias("proposed"), F.col("label").alias("via"))
-        updated = proposed.join(jump, "proposed", "left").select(
-            "visitor_id",
-            F.least(F.col("proposed"), F.coalesce(F.col("via"), F.col("proposed"))).alias("new_label"),
-            "label",
-        ).select("visitor_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
-        path = f"{work_dir}/labels-{rnd}"
-        updated.write.parquet(path)
+        path = f"{work_dir}/edges-{rnd}"
+        _small_star(_large_star(edges)).write.parquet(path)
         stored = spark.read.parquet(path)
-        if stored.where(F.col("changed")).limit(1).count() == 0:
-            labels = stored.select("visitor_id", "label")
+        stored_size = stored.count()
+        # both are distinct edge sets: equal sizes and nothing new means equal sets
+        if stored_size == size and stored.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0:
             break
-        labels = stored.select("visitor_id", "label")
+        edges, size = stored, stored_size
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    roots = stored.groupBy("u").agg(F.min("v").alias("root"))
+    labels = nodes.join(roots, nodes.visitor_id == roots.u, "left").select(
+        "visitor_id", F.coalesce(F.col("root"), F.col("visitor_id")).alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("visitor_id", F.col("label").alias("component_id"), "component_size")
 

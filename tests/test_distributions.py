@@ -127,9 +127,12 @@ def test_quarantine_covers_every_record_once(spark):
 
 
 def test_long_chain_converges_in_few_rounds(spark):
-    # visitors 1..64 in a path, neighbours sharing one key; plain propagation needs 64 rounds
-    pairs = [(i, 2000 + i) for i in range(1, 65)] + [(i + 1, 2000 + i) for i in range(1, 64)]
+    # 256 randomly numbered visitors in a path, neighbours sharing one key; label
+    # propagation needs about as many rounds as the path is long
+    order = list(range(1, 257))
+    random.Random(5).shuffle(order)
+    pairs = [(v, 2000 + i) for i, v in enumerate(order)] + [(v, 2000 + i - 1) for i, v in enumerate(order) if i > 0]
     df = spark.createDataFrame(pairs, "visitor_id bigint, shopper_key bigint")
     got = identity.visitor_components(spark, df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), max_rounds=12).collect()
-    assert {r["visitor_id"] for r in got} == set(range(1, 65))
-    assert all(r["component_id"] == 1 and r["component_size"] == 64 for r in got)
+    assert {r["visitor_id"] for r in got} == set(order)
+    assert all(r["component_id"] == 1 and r["component_size"] == 256 for r in got)
