@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import bpe, exact_copies, mixing
+from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, sharding
+from exposure_engine.session import new_run_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2.0
+SHARDS = 8
+END_ID = 2
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text they decode to, as digests."""
     return bpe.encoding_digests(documents(spark, folder), byte_bpe())
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text and of an edited copy, and how alike they are."""
+    return fingerprints.fingerprint_edits(documents(spark, folder))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, with near equal bytes in every shard."""
+    placed = sharding.shard_documents(documents(spark, folder), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the corpus's token files, read back from them."""
+    path = new_run_folder(spark, "token_files")
+    lengths = huffman.corpus_files(documents(spark, folder), byte_bpe(), END_ID, path)
+    return huffman.document_checksums(spark.read.schema(huffman.BLOCK).parquet(path), lengths)
