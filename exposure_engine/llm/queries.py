@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, sharding
+from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, quality, sharding, toxicity
+from exposure_engine.llm.labelled import is_held_out, labelled_sample
 from exposure_engine.session import new_run_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -15,6 +16,8 @@ MIX_SHARE = 1.5
 MOST_REPEATS = 2.0
 SHARDS = 8
 END_ID = 2
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +62,25 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "token_files")
     lengths = huffman.corpus_files(documents(spark, folder), byte_bpe(), END_ID, path)
     return huffman.document_checksums(spark.read.schema(huffman.BLOCK).parquet(path), lengths)
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every text is, learned from the labels that aren't held out."""
+    docs = documents(spark, folder)
+    model = quality.fit_sample(labelled_sample(docs, labels(spark, folder), "quality"))
+    return _judged(quality.with_quality(docs.select("doc_id", "text"), model), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every text is, learned from the labels that aren't held out."""
+    docs = documents(spark, folder)
+    model = toxicity.fit_sample(labelled_sample(docs, labels(spark, folder), "toxic"))
+    return _judged(toxicity.with_toxicity(docs.select("doc_id", "text"), model), TOXIC_FROM)
+
+
+def _judged(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
