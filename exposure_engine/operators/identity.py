@@ -53,27 +53,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented("v", "m", hung)
 
 
-def visitor_components(spark: SparkSession, shoppers: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
-    """One row per visitor id of shoppers other than 0: its component (smallest visitor id) and size."""
-    links = shopper_edges(shoppers)
-    nodes = shoppers.where(F.col("visitor_id") != UNIDENTIFIED_VISITOR).select("visitor_id").distinct()
-    key_min = links.groupBy("shopper_key").agg(F.min("visitor_id").alias("key_min"))
+def component_roots(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """For links (a, b) between comparable ids: every id u that isn't the smallest of its component, and that smallest id as root."""
     path = f"{work_dir}/edges-0"
-    _oriented("visitor_id", "key_min", links.join(key_min, "shopper_key")).write.parquet(path)
-    edges = spark.read.parquet(path)
-    size = edges.count()
-    for rnd in range(1, max_rounds + 1):
+    _oriented("a", "b", edges).write.parquet(path)
+    known = spark.read.parquet(path)
+    size, rnd = known.count(), 0
+    while size:
+        rnd += 1
         path = f"{work_dir}/edges-{rnd}"
-        _small_star(_large_star(edges)).write.parquet(path)
+        _small_star(_large_star(known)).write.parquet(path)
         stored = spark.read.parquet(path)
         stored_size = stored.count()
         # both are distinct edge sets: equal sizes and nothing new means equal sets
-        if stored_size == size and stored.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0:
+        done = stored_size == size and stored.join(known, ["u", "v"], "left_anti").limit(1).count() == 0
+        known, size = stored, stored_size
+        if done:
             break
-        edges, size = stored, stored_size
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    roots = stored.groupBy("u").agg(F.min("v").alias("root"))
+    return known.groupBy("u").agg(F.min("v").alias("root"))
+
+
+def visitor_components(spark: SparkSession, shoppers: DataFrame, work_dir: str) -> DataFrame:
+    """One row per visitor id of shoppers other than 0: its component (smallest visitor id) and size."""
+    links = shopper_edges(shoppers)
+    nodes = shoppers.where(F.col("visitor_id") != UNIDENTIFIED_VISITOR).select("visitor_id").distinct()
+    key_min = links.groupBy("shopper_key").agg(F.min("visitor_id").alias("key_min"))
+    roots = component_roots(spark, links.join(key_min, "shopper_key").select(F.col("visitor_id").alias("a"), F.col("key_min").alias("b")), work_dir)
     labels = nodes.join(roots, nodes.visitor_id == roots.u, "left").select(
         "visitor_id", F.coalesce(F.col("root"), F.col("visitor_id")).alias("label")
     )
