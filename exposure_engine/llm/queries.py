@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, quality, sharding, toxicity
+from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, near_copies, quality, sharding, toxicity
 from exposure_engine.llm.labelled import is_held_out, labelled_sample
 from exposure_engine.session import new_run_folder
 
@@ -84,3 +84,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _judged(scored: DataFrame, least: float) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which texts are near copies of each other, directly or through others."""
+    return near_copies.near_copy_groups(documents(spark, folder))
