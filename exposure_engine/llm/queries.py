@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, near_copies, quality, sharding, toxicity
+from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, near_copies, passages, quality, sharding, toxicity
 from exposure_engine.llm.labelled import is_held_out, labelled_sample
 from exposure_engine.session import new_run_folder
 
@@ -89,3 +89,9 @@ def _judged(scored: DataFrame, least: float) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which texts are near copies of each other, directly or through others."""
     return near_copies.near_copy_groups(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without the passages that earlier documents hold."""
+    left = passages.repeated_spans(documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), F.size("spans").alias("n_spans"))
