@@ -15,7 +15,7 @@ repeat an id are drawn separately and all take the larger draw when documents ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -85,6 +85,15 @@ def _step(p: np.ndarray, live: list[int], way: tuple[float, ...], draw: float) -
     return [k for k in live if 0 < p[k] < 1]
 
 
+def _settler(seed: int, level: int, land: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def settled_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["id", "size"], kind="stable")
+        rng = np.random.default_rng([seed, level, int(pdf["rank"].iloc[0]), int(pdf["block"].iloc[0])])
+        return pdf.assign(p=settle(pdf["size"].to_numpy(), pdf["p"].to_numpy(), rng, land))
+
+    return settled_block
+
+
 def draw_mix(
     documents: DataFrame, weights: Sequence[float], share: float, most: float, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 7, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -98,15 +107,9 @@ def draw_mix(
     settled, level = [], 0
     while True:
         last = largest <= block_rows
-
-        def settled_block(pdf: pd.DataFrame, level: int = level, last: bool = last) -> pd.DataFrame:
-            pdf = pdf.sort_values(["id", "size"], kind="stable")
-            rng = np.random.default_rng([seed, level, int(pdf["rank"].iloc[0]), int(pdf["block"].iloc[0])])
-            return pdf.assign(p=settle(pdf["size"].to_numpy(), pdf["p"].to_numpy(), rng, last))
-
         blocks = F.ceil(F.col("source_rows") / block_rows)
         dealt = state.where("p > 0").withColumn("block", F.when(F.lit(last), 0).otherwise(F.pmod(F.xxhash64("id", "size", F.lit(level)), blocks)))
-        done = stored(dealt.groupBy("rank", "block").applyInPandas(settled_block, dealt.schema).drop("block"), "mix_round")
+        done = stored(dealt.groupBy("rank", "block").applyInPandas(_settler(seed, level, last), dealt.schema).drop("block"), "mix_round")
         settled += [state.where("p = 0"), done.where("p = 1")]
         if last:
             settled.append(done.where("p = 0"))
