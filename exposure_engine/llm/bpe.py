@@ -4,8 +4,8 @@ For any word, the encoding of each of its prefixes ends in one token, and that t
 from the tokens of shorter prefixes: it is the one vocabulary entry that ends the prefix and
 that BPE keeps apart from the last token before it. Distinct words are put into a trie in
 sorted order, which visits it depth first, and every node keeps the last token of its prefix.
-Words that share a prefix so share the work, and walking back from a word's node over last
-tokens spells its encoding.
+Words that share a prefix so share the work. Only the path from the root to the current word is
+kept, with the encoding of each of its prefixes.
 
 Defined results: null and empty texts have no tokens and decode to the empty text. Strings
 of special tokens in a text become those tokens. Decoding replaces bytes that are not UTF-8
@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from exposure_engine.llm.pieces import PieceEncoder, packed
 
-MOST_NODES = 600_000
+MOST_PAIRS = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -44,21 +44,15 @@ class WordTrie:
     """Encodes words written in byte symbols."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
-        self._ids = vocabulary
         self._ranks = {pair: i for i, pair in enumerate(merges)}
         self._parts: dict[str, tuple[str, str]] = {}
         for left, right in merges:
             self._parts.setdefault(left + right, (left, right))
-        self._longest = max(map(len, vocabulary))
-        self._whole = {t for t in vocabulary if self._merge(t) == [t]}
+        self._whole = {t: packed([i]) for t, i in vocabulary.items() if self._merge(t) == [t]}
+        longest = max(map(len, vocabulary))
+        self._tries = sorted(range(1, longest + 1), key=lambda n: (n == 1) * 4.5 or n)  # likely token lengths first
         self._sides: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self._children: dict[tuple[int, str], int] = {}
-        self._last: list[str] = [""]
-        self._apart.clear()
 
     def _merge(self, word: str) -> list[str]:
         """Plain BPE: merge the best-ranked neighbours until none has a rank."""
@@ -87,44 +81,50 @@ class WordTrie:
         """Whether BPE of both tokens' text gives these two tokens: no piece at the end of the
         left one ever merges with a piece at the start of the right one. Of equal merges the
         leftmost comes first."""
-        known = self._apart.get((left, right))
-        if known is None:
-            ranks = self._ranks
-            known = self._apart[left, right] = not any(
-                (rank := ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
-                for a, a_until in self._side(left, 1)
-                for b, b_until in self._side(right, 0)
-            )
-        return known
-
-    def _last_token(self, word: str, end: int, path: list[int]) -> str:
-        for start in range(max(0, end - self._longest), end):
-            token = word[start:end]
-            if token in self._whole and (not start or self._stay_apart(self._last[path[start]], token)):
-                return token
-        raise ValueError(f"the vocabulary does not cover {word!r}")
+        ranks = self._ranks
+        return not any(
+            (rank := ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
+            for a, a_until in self._side(left, 1)
+            for b, b_until in self._side(right, 0)
+        )
+
+    def forget(self) -> None:
+        self._apart.clear()
 
-    def encode_all(self, words: list[str]) -> dict[str, list[int]]:
-        """Token ids of distinct words."""
-        out = {}
+    def encode_all(self, words: list[str]) -> dict[str, bytes]:
+        """Packed token ids of distinct words."""
+        out, whole, tries, apart = {}, self._whole, self._tries, self._apart
+        if len(apart) > MOST_PAIRS:
+            apart.clear()
+        last, spelled, before = [""], [b""], ""  # last token and encoding of each prefix of the word before
         for word in sorted(words):
-            if len(self._last) > MOST_NODES:
-                self._clear()
-            path = [0]
-            for end, symbol in enumerate(word, 1):
-                step = (path[-1], symbol)
-                node = self._children.get(step)
-                if node is None:
-                    last = self._last_token(word, end, path)
-                    node = self._children[step] = len(self._last)
-                    self._last.append(last)
-                path.append(node)
-            ids, end = [], len(word)
-            while end:
-                token = self._last[path[end]]
-                ids.append(self._ids[token])
-                end -= len(token)
-            out[word] = ids[::-1]
+            end = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                end += 1
+            del last[end + 1 :], spelled[end + 1 :]
+            for end in range(end + 1, len(word) + 1):
+                for n in tries:
+                    if n > end:
+                        continue
+                    token = word[end - n : end]
+                    ids = whole.get(token)
+                    if ids is not None:
+                        if n == end:
+                            break
+                        pair = (last[end - n], token)
+                        fits = apart.get(pair)
+                        if fits is None:
+                            fits = apart[pair] = self._stay_apart(*pair)
+                        if fits:
+                            break
+                else:
+                    raise ValueError(f"the vocabulary does not cover {word!r}")
+                last.append(token)
+                spelled.append(spelled[end - n] + ids)
+            out[word] = spelled[-1]
+            before = word
         return out
 
 
@@ -168,12 +168,17 @@ class BytePairCodec:
     def _encode_pieces(self, texts: list[str], spaced: bool) -> list[bytes]:
         cut = self._cut_words(texts, spaced)
         ids = self._trie.encode_all(list({w for words in cut for w in words if isinstance(w, str)}))
-        return [packed([i for w in words for i in (ids[w] if isinstance(w, str) else [w])]) for words in cut]
+        return [b"".join([ids[w] if isinstance(w, str) else packed([w]) for w in words]) for words in cut]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text, as unsigned 32-bit little-endian integers."""
         return self._pieces.encode(texts)
 
+    def forget(self) -> None:
+        """Free what encoding has remembered."""
+        self._pieces.forget()
+        self._trie.forget()
+
     def decode(self, ids: bytes) -> str:
         i = np.minimum(np.frombuffer(ids, "<u4"), len(self._starts) - 1)
         lengths = self._lengths[i]
@@ -219,12 +224,13 @@ def _with_text_as(df: DataFrame, definition: str, old: str, new: str, kind: str,
             for part in slices(b, len(rest)):
                 made = pa.array(convert(codec, part.column(len(rest)).to_pylist()), pa.binary() if kind == "binary" else pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], [*rest, new])
+        codec.forget()  # the worker process goes on to other tasks
 
     schema = picked.select(*(F.col(f"`{c}`") for c in rest), F.lit(None).cast(kind).alias(new)).schema
     return picked.mapInArrow(of_task, schema)
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about `most` bytes in one column, so that long texts don't add up."""
     rows = max(1, int(batch.num_rows * most / max(1, batch.column(column).nbytes)))
     for at in range(0, batch.num_rows, rows):

@@ -210,6 +210,7 @@ def tokenized(documents: DataFrame, definition: str, end: int, key: str = "doc_i
         for b in batches:
             for part in slices(b, 1):
                 yield pa.record_batch([part.column(0), pa.array([i + last for i in encoder.encode(part.column(1).to_pylist())], pa.binary())], ["key", "ids"])
+        encoder.forget()
 
     return ranged.mapInArrow(of_task, "key long, ids binary")
 

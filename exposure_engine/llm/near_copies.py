@@ -37,7 +37,7 @@ from exposure_engine.session import new_run_folder
 WORDS = 5
 LEAST = (75, 100)  # the least similarity, as a fraction
 BITS = 1024
-BUCKET_SKETCHES = 3_000_000
+BUCKET_SKETCHES = 1_000_000
 U64 = np.uint64
 
 

@@ -20,7 +20,7 @@ class PieceEncoder:
     remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str], bool], list[bytes]], keep: int = 700_000) -> None:
+    def __init__(self, encode: Callable[[list[str], bool], list[bytes]], keep: int = 150_000) -> None:
         self._encode, self._keep = encode, keep
         self._known: dict[str, bytes | None] = {}  # pieces that follow a space, without it
 
@@ -34,6 +34,9 @@ class PieceEncoder:
             group = plain[at : at + 20_000]
             self._known.update(zip(group, self._encode([" " + p for p in group], True)))
 
+    def forget(self) -> None:
+        self._known = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text."""
         out: list[bytes] = []
