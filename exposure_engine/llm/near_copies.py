@@ -202,6 +202,22 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str,
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def pairs_across(table: pa.Table) -> pa.Table:
+    """Pairs of a group's nodes in different parts whose sizes and parity bits allow a link."""
+    table = table.sort_by("n")
+    node, part, n = (table.column(c).to_numpy() for c in ("node", "part", "n"))
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), U64).reshape(len(n), -1)
+    ends = np.searchsorted(n * LEAST[0], n * LEAST[1], "right")  # sets up to a third larger
+    found = [np.zeros((2, 0), np.int64)]
+    for i, end in enumerate(ends.tolist()):
+        others = i + 1 + np.flatnonzero(part[i + 1 : end] != part[i])
+        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
+        others = others[apart * (LEAST[0] + LEAST[1]) <= (n[others] + n[i]) * (LEAST[1] - LEAST[0])]
+        found.append(np.stack((np.minimum(node[others], node[i]), np.maximum(node[others], node[i]))))
+    a, b = np.concatenate(found, 1)
+    return pa.table({"a": a, "b": b})
+
+
 def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, n_shingles and component_id, the smallest key that links lead to."""
     spark = documents.sparkSession
@@ -215,8 +231,7 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     placed = meeting.join(roots, meeting.node == roots.u, "left").select("sketch", "node", F.coalesce("root", "node").alias("part"))
     split = placed.groupBy("sketch").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("sketch")
     open_groups = stored(placed.join(split, "sketch"), "near_open")
-    others = open_groups.select("sketch", F.col("node").alias("b"), F.col("part").alias("b_part"))
-    across = open_groups.join(others, "sketch").where((F.col("node") < F.col("b")) & (F.col("part") != F.col("b_part"))).select(F.col("node").alias("a"), "b").distinct()
+    across = open_groups.join(nodes.select("node", "n", "bits"), "node").groupBy("sketch").applyInArrow(pairs_across, "a long, b long").distinct()
     tested = meeting.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     second = verified(across.join(tested, ["a", "b"], "left_anti"), nodes, documents, key, text)
     links = stored(second.unionByName(first), "near_links")
