@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: errors stay well inside 5%.
-DISTINCT_RSD = 0.01
+# Log2 of the buckets of the distinct-count sketch: it counts small groups exactly, and large ones within about 1%.
+DISTINCT_BITS = 14
 # Accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +24,7 @@ _LOCAL_BITS = 33
 
 
 def approx_distinct(c: str) -> Column:
-    return F.approx_count_distinct(c, rsd=DISTINCT_RSD)
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(DISTINCT_BITS))), F.lit(0))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:

@@ -139,6 +139,15 @@ def run_all_experiments(
         a.row.update(subsession_cnt=n, after_page_filtering_cnt=n, time_subsession=minutes)
     write_versions(spark, audit_path, list(audits.values()))
 
+    if spec.pages:
+        t = _now()
+        stage = _materialize(spark, page_filtered_stage(stage, sources, spec), f"{scratch}/{STAGE_PAGES}")
+        left = per_feature(stage, F.count(F.lit(1)).alias("n"))
+        minutes = minute_boundaries_between(t, _now())
+        for fid, a in audits.items():
+            a.row.update(after_page_filtering_cnt=left[fid]["n"] if fid in left else 0, time_pagespots_filters=minutes)
+        write_versions(spark, audit_path, list(audits.values()))
+
     t = _now()
     vstage = _materialize(spark, visitor_stage(stage, sources, spec), f"{scratch}/{STAGE_VISITORS}")
     vc = per_feature(

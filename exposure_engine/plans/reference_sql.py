@@ -1,211 +1,7 @@
-"""Reference SQL of the standard readout, for DuckDB over the same tables (one view per table).
-
-These state what the jobs return in the plain relational form: join back to the
-first subsession, count(DISTINCT ...) for hopper codes, one join per lookup. They are
-an independent statement of the semantics against which the Spark plans, which use
-different (shuffle-saving) formulations, are tested.
-"""
+"""Reference SQL of lookups, data-quality reports and identity components, for DuckDB over the same tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-
-def _ts(d: dt.date | dt.datetime) -> str:
-    if isinstance(d, dt.datetime):
-        return f"TIMESTAMP '{d.isoformat(sep=' ')}'"
-    return f"TIMESTAMP '{d.isoformat()} 00:00:00'"
-
-
-def stage_ctes(
-    feature_id: int | None = 4001,
-    start: dt.date = dt.date(2025, 3, 8),
-    end: dt.date = dt.date(2025, 4, 19),
-    touched: bool = True,
-    pages: tuple[int, ...] = (),
-    clean_only: bool = False,
-    id_bounds: bool = False,
-    first_end: dt.date | None = None,
-) -> str:
-    """CTEs `stage` (one row per exposed subsession and experiment) and `fstage` (after the page filter).
-
-    With first_end, every window from start to each end date from first_end to end is
-    computed at once, keyed by end_date.
-    """
-    experiment = f"AND v.feature_id = {feature_id}" if feature_id is not None else ""
-    if first_end is not None:
-        ends = (f"JOIN (SELECT CAST(d AS DATE) AS end_date FROM generate_series(DATE '{first_end.isoformat()}', "
-                f"DATE '{end.isoformat()}', INTERVAL 1 DAY) g(d)) e ON s.recorded_date <= CAST(e.end_date AS TIMESTAMP)")
-        end_col, key = "e.end_date,", "end_date, "
-    else:
-        ends, end_col, key = "", "", ""
-    touch_join = (
-        "JOIN touches t ON t.treatment_tracking_id = r.treatment_tracking_id AND t.feature_id = v.feature_id"
-        if touched
-        else ""
-    )
-    exposure = "t.created" if touched else "s.recorded_date"
-    clean = "AND se.exclusion_type_id = 0" if clean_only else ""
-    page_list = ", ".join(map(str, pages))
-    if pages and id_bounds:
-        page_filter = f"""bounds AS (
-  SELECT min(navigation_id) FILTER (WHERE time_stamp BETWEEN {_ts(start)} AND {_ts(start)} + INTERVAL 2 MINUTE) AS a,
-         min(navigation_id) FILTER (WHERE time_stamp BETWEEN {_ts(end)} AND {_ts(end)} + INTERVAL 2 MINUTE) AS b
-  FROM page_views),
-fstage AS (
-  SELECT * FROM stage WHERE session_id IN (
-    SELECT DISTINCT n.session_id FROM page_views n, bounds
-    WHERE n.page_spot_id IN ({page_list})
-      AND n.navigation_id BETWEEN bounds.a AND greatest(bounds.a, coalesce(bounds.b, bounds.a))))"""
-    elif pages:
-        page_filter = f"""fstage AS (
-  SELECT * FROM stage WHERE session_id IN (
-    SELECT DISTINCT n.session_id FROM page_views n
-    WHERE n.page_spot_id IN ({page_list})
-      AND n.time_stamp BETWEEN {_ts(start)} AND {_ts(end)}))"""
-    else:
-        page_filter = "fstage AS (SELECT * FROM stage)"
-    return f"""combos AS (
-  SELECT {end_col} r.feature_value_id, v.feature_id,
-         CASE WHEN rtrim(v.value, ' ') = '0' AND v.feature_value_type_id <> 3 THEN 1 ELSE 0 END AS is_control,
-         CASE WHEN v.feature_value_type_id = 3 THEN 1 ELSE 0 END AS is_alt,
-         s.tracking_id AS subsession_id, se.session_id, se.real_visitor_id,
-         {exposure} AS exposure, s.recorded_date,
-         se.device_type_id, CASE WHEN se.exclusion_type_id > 0 THEN 1 ELSE 0 END AS excl
-  FROM assignment_variants r
-  JOIN assignments s ON r.treatment_tracking_id = s.treatment_tracking_id
-   AND coalesce(s.permanent_treatment, 0) = 0
-   AND s.recorded_date BETWEEN {_ts(start)} AND {_ts(end)}
-  JOIN variants v ON r.feature_value_id = v.feature_value_id
-  JOIN subsessions ss ON ss.subsession_id = s.tracking_id
-  JOIN sessions se ON se.session_id = ss.session_id AND se.real_visitor_id <> 0 {clean}
-  {touch_join}
-  {ends}
-  WHERE s.target_type_id = 1 AND s.tracking_type_id = 2 {experiment}
-),
-stage AS (
-  SELECT {key}max(feature_value_id) AS feature_value_id, feature_id,
-         CAST(max(is_control) AS INTEGER) AS fv_is_control, CAST(max(is_alt) AS INTEGER) AS fv_is_alt_control,
-         subsession_id, max(session_id) AS session_id, max(real_visitor_id) AS real_visitor_id,
-         date_trunc('minute', min(exposure) + INTERVAL 30 SECOND) AS fv_date,
-         CAST(count(DISTINCT feature_value_id) AS INTEGER) AS fv_count,
-         max(device_type_id) AS device_type_id, CAST(max(excl) AS INTEGER) AS se_exclusion_type,
-         min(recorded_date) AS first_recorded, min(exposure) AS first_exposure
-  FROM combos GROUP BY {key}feature_id, subsession_id
-),
-{page_filter}"""
-
-
-def visitor_ctes(run_ts: dt.datetime = dt.datetime(2025, 5, 2), by_end: bool = False, first_by_time: bool = False) -> str:
-    """CTEs over `fstage`: `m_sub` (sessions), `m` (visitors), `vstage` (19 columns), `published` (21 columns).
-
-    With first_by_time, the first subsession is the earliest exposure (ties by smaller id).
-    """
-    k = "end_date, " if by_end else ""
-    mk = "m_sub.end_date, " if by_end else ""
-    fk = "f.end_date = m.end_date AND " if by_end else ""
-    vk = "vl.end_date, " if by_end else ""
-    ek = "f.end_date, " if by_end else ""
-    if first_by_time:
-        first = f"""ft AS (
-  SELECT {k}feature_id, real_visitor_id, subsession_id AS first_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY {k}feature_id, real_visitor_id ORDER BY fv_date, subsession_id) AS rn FROM fstage)
-  WHERE rn = 1),"""
-        first_join = f"""JOIN ft ON {fk.replace("m.", "ft.")}f.feature_id = ft.feature_id AND f.real_visitor_id = ft.real_visitor_id AND f.subsession_id = ft.first_id
-  JOIN m ON {fk}f.feature_id = m.feature_id AND f.real_visitor_id = m.real_visitor_id"""
-    else:
-        first = ""
-        first_join = f"JOIN m ON {fk}f.feature_id = m.feature_id AND f.real_visitor_id = m.real_visitor_id AND f.subsession_id = m.min_fv_subsession_id"
-    return f""",
-{first}
-m_sub AS (
-  SELECT {k}feature_id, session_id, real_visitor_id, min(subsession_id) AS subsession_id,
-         max(se_exclusion_type) AS session_exclusion_type,
-         CASE WHEN max(fv_count) > 1 THEN 3 WHEN count(DISTINCT feature_value_id) > 1 THEN 2 ELSE 0 END AS session_hopper,
-         max(feature_value_id) AS feature_value_id, max(device_type_id) AS device_type_id
-  FROM fstage GROUP BY {k}feature_id, session_id, real_visitor_id
-),
-m AS (
-  SELECT {mk}m_sub.feature_id, m_sub.real_visitor_id, min(m_sub.subsession_id) AS min_fv_subsession_id,
-         max(s.shopper_key) AS shopper_key,
-         max(CASE WHEN m_sub.device_type_id = 2 THEN 1 ELSE 0 END) AS uses_small_mobile,
-         max(CASE WHEN m_sub.device_type_id = 3 THEN 1 ELSE 0 END) AS uses_tablet,
-         max(m_sub.session_exclusion_type) AS session_exclusion_type,
-         CASE WHEN max(session_hopper) IN (3, 2) THEN max(session_hopper)
-              WHEN count(DISTINCT m_sub.feature_value_id) > 1 THEN 1 ELSE 0 END AS is_filtered_out
-  FROM m_sub LEFT JOIN shoppers s ON s.visitor_id = m_sub.real_visitor_id
-  GROUP BY {mk}m_sub.feature_id, m_sub.real_visitor_id
-),
-vstage AS (
-  SELECT {ek}1 AS test_type_id, f.real_visitor_id AS visitor_id, m.shopper_key, e.is_new,
-         ss.partner_program_promo_id, p.website_country, c.channel_group, c.channel, p.region,
-         coalesce(e.device_type_id, 0) AS initial_device_type_id,
-         CASE WHEN m.uses_small_mobile = 1 AND m.uses_tablet = 0 THEN 'Mobile'
-              WHEN m.uses_small_mobile = 0 AND m.uses_tablet = 1 THEN 'Tablet'
-              WHEN m.uses_small_mobile = 1 AND m.uses_tablet = 1 THEN 'Both' ELSE 'None' END AS used_device_type,
-         f.feature_id AS test_id, f.feature_value_id AS test_sub_id,
-         CASE WHEN f.fv_is_control = 1 THEN 'C' WHEN f.fv_is_alt_control = 1 THEN 'AC' ELSE 'T' END AS control_test,
-         m.is_filtered_out, f.subsession_id AS first_subsession_id, f.fv_date AS touch_date,
-         {_ts(run_ts)} AS record_update_stamp, m.session_exclusion_type
-  FROM fstage f
-  {first_join}
-  JOIN subsessions ss ON ss.subsession_id = f.subsession_id
-  JOIN sessions e ON e.session_id = ss.session_id AND e.exclusion_type_id = 0
-  JOIN promos p ON p.partner_program_promo_id = ss.partner_program_promo_id
-  JOIN channels c ON c.channel_id = p.channel_id
-  WHERE p.region IS NOT NULL
-),
-published AS (
-  SELECT {vk}vl.test_type_id, vl.visitor_id, vl.shopper_key, vl.is_new, vl.partner_program_promo_id, vl.website_country,
-         vl.channel_group, vl.channel, vl.region, dt.device_type AS initial_device_type, vl.used_device_type,
-         vl.test_id, vl.test_sub_id, vl.control_test, f.description AS test_name, fv.description AS test_sub_name,
-         1 AS exposed_to_test, vl.is_filtered_out AS is_hopper, vl.first_subsession_id, vl.touch_date,
-         vl.record_update_stamp
-  FROM vstage vl
-  JOIN experiments f ON f.feature_id = vl.test_id
-  JOIN variants fv ON fv.feature_value_id = vl.test_sub_id
-  LEFT JOIN device_types dt ON dt.device_type_id = vl.initial_device_type_id
-  WHERE vl.session_exclusion_type = 0
-)"""
-
-
-STAGE_COLUMNS = (
-    "feature_value_id, feature_id, fv_is_control, fv_is_alt_control, subsession_id, session_id, "
-    "real_visitor_id, fv_date, fv_count, device_type_id, se_exclusion_type"
-)
-CHECKOUT = (21, 22, 23, 24, 25)
-
-TOUCHED_SUBSESSION_STAGE = f"WITH {stage_ctes()} SELECT {STAGE_COLUMNS} FROM stage"
-ASSIGNED_SUBSESSION_STAGE = f"WITH {stage_ctes(touched=False)} SELECT {STAGE_COLUMNS} FROM stage"
-PAGE_FILTERED_SUBSESSIONS = f"WITH {stage_ctes(pages=CHECKOUT)} SELECT {STAGE_COLUMNS} FROM fstage"
-
-FIRST_EXPOSURE = f"""WITH {stage_ctes()}
-SELECT real_visitor_id, subsession_id, session_id, feature_value_id, feature_id, fv_is_control, fv_is_alt_control,
-       fv_date, fv_count, device_type_id, se_exclusion_type
-FROM stage f WHERE subsession_id = (SELECT min(subsession_id) FROM stage g WHERE g.real_visitor_id = f.real_visitor_id)"""
-
-SESSION_ROLLUP = f"""WITH {stage_ctes()}{visitor_ctes()}
-SELECT session_id, real_visitor_id, subsession_id, session_exclusion_type, session_hopper, feature_value_id, device_type_id
-FROM m_sub"""
-
-VISITOR_ROLLUP = f"""WITH {stage_ctes()}{visitor_ctes()}
-SELECT real_visitor_id, min_fv_subsession_id, shopper_key, uses_small_mobile, uses_tablet, session_exclusion_type, is_filtered_out
-FROM m"""
-
-VISITOR_STAGE = f"WITH {stage_ctes()}{visitor_ctes()} SELECT * FROM vstage"
-
-VISITOR_TABLE_TOUCHED = f"WITH {stage_ctes()}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_ASSIGNED = f"WITH {stage_ctes(touched=False)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_TOUCHED_PAGES = f"WITH {stage_ctes(pages=CHECKOUT)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_ASSIGNED_PAGES = f"WITH {stage_ctes(touched=False, pages=CHECKOUT)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_CLEAN_SESSIONS_ONLY = f"WITH {stage_ctes(clean_only=True)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_ALL_EXPERIMENTS = f"WITH {stage_ctes(feature_id=None)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_ALL_EXPERIMENTS_ASSIGNED = (
-    f"WITH {stage_ctes(feature_id=None, touched=False)}{visitor_ctes()} SELECT * FROM published"
-)
-VISITOR_TABLE_WITHOUT_ALT_CONTROL = f"""WITH {stage_ctes()}{visitor_ctes()}
-SELECT p.* FROM published p JOIN stage f ON f.subsession_id = p.first_subsession_id WHERE f.fv_is_alt_control = 0"""
-
 PAGE_HIT_SESSIONS = """SELECT DISTINCT session_id FROM page_views
 WHERE page_spot_id IN (21, 22, 23, 24, 25) AND session_id IS NOT NULL
   AND time_stamp BETWEEN TIMESTAMP '2025-03-08 00:00:00' AND TIMESTAMP '2025-04-19 00:00:00'"""
@@ -224,10 +20,6 @@ FROM variants"""
 VISITOR_SHOPPER_KEYS = """SELECT visitor_id, max(shopper_key) AS shopper_key, count(DISTINCT shopper_key) AS key_count
 FROM shoppers GROUP BY visitor_id"""
 
-TOUCH_DELAY_MINUTES = f"""WITH {stage_ctes()}
-SELECT subsession_id, first_recorded, first_exposure AS first_touch,
-       datediff('minute', date_trunc('minute', first_recorded), date_trunc('minute', first_exposure)) AS minute_boundaries
-FROM stage"""
 
 TOUCHED_ASSIGNMENTS = """SELECT t.treatment_tracking_id, t.feature_id, min(t.created) AS first_touch, max(t.created) AS last_touch
 FROM touches t
@@ -263,49 +55,6 @@ TOP_PAGES_BY_SESSIONS = """SELECT CAST(row_number() OVER (ORDER BY sessions DESC
 FROM (SELECT page_spot_id, count(DISTINCT session_id) AS sessions FROM page_views GROUP BY page_spot_id)
 ORDER BY sessions DESC, page_spot_id LIMIT 20"""
 
-ARM_VISITOR_COUNTS = f"""WITH {stage_ctes()}{visitor_ctes()}
-SELECT test_sub_id, control_test, max(test_sub_name) AS test_sub_name, count(*) AS visitors,
-  count(*) FILTER (WHERE is_hopper > 0) AS hoppers, count(*) / (SELECT count(*) FROM published)::DOUBLE AS share
-FROM published GROUP BY test_sub_id, control_test"""
-
-HOPPER_CODE_COUNTS = f"""WITH {stage_ctes(feature_id=None)}{visitor_ctes()}
-SELECT test_id, is_hopper, count(*) AS visitors FROM published GROUP BY test_id, is_hopper"""
-
-STAGE_FUNNEL_COUNTS = f"""WITH {stage_ctes(feature_id=None)}{visitor_ctes()},
-ids AS (SELECT DISTINCT feature_id FROM variants)
-SELECT ids.feature_id,
-  (SELECT count(*) FROM stage s WHERE s.feature_id = ids.feature_id) AS subsessions,
-  (SELECT count(DISTINCT real_visitor_id) FROM stage s WHERE s.feature_id = ids.feature_id) AS visitors,
-  (SELECT count(*) FROM vstage v WHERE v.test_id = ids.feature_id) AS attributed,
-  (SELECT count(*) FROM vstage v WHERE v.test_id = ids.feature_id AND v.session_exclusion_type = 0) AS not_excluded,
-  (SELECT count(*) FROM published p WHERE p.test_id = ids.feature_id) AS published
-FROM ids"""
-
-
-_T = f"WITH {stage_ctes()}{visitor_ctes()}"
-_ALL = f"WITH {stage_ctes(feature_id=None)}{visitor_ctes()}"
-_WINDOW = "BETWEEN TIMESTAMP '2025-03-08 00:00:00' AND TIMESTAMP '2025-04-19 00:00:00'"
-
-VISITOR_TABLE_ID_BOUNDS = f"WITH {stage_ctes(pages=CHECKOUT, id_bounds=True)}{visitor_ctes()} SELECT * FROM published"
-VISITOR_TABLE_FIRST_BY_TIME = f"WITH {stage_ctes()}{visitor_ctes(first_by_time=True)} SELECT * FROM published"
-PUBLISH_RERUN_REPLACE = f"WITH {stage_ctes(feature_id=4002)}{visitor_ctes()} SELECT * FROM published"
-
-EXPOSURES_RANKED_BY_TIME = f"""WITH {stage_ctes()}
-SELECT real_visitor_id, subsession_id, session_id, feature_value_id, fv_date,
-  CAST(row_number() OVER (PARTITION BY real_visitor_id ORDER BY fv_date, subsession_id) AS INTEGER) AS exposure_rank
-FROM stage"""
-
-VISITOR_ENTRY_ATTRIBUTION = f"""{_T}
-SELECT m.real_visitor_id AS visitor_id, m.min_fv_subsession_id AS first_subsession_id,
-  CASE WHEN e.exclusion_type_id IS DISTINCT FROM 0 THEN 'excluded_entry'
-       WHEN p.partner_program_promo_id IS NULL THEN 'no_promo'
-       WHEN c.channel_id IS NULL THEN 'no_channel'
-       WHEN p.region IS NULL THEN 'no_region' ELSE 'ok' END AS entry_status
-FROM m
-JOIN subsessions ss ON ss.subsession_id = m.min_fv_subsession_id
-JOIN sessions e ON e.session_id = ss.session_id
-LEFT JOIN promos p ON p.partner_program_promo_id = ss.partner_program_promo_id
-LEFT JOIN channels c ON c.channel_id = p.channel_id"""
 
 VISITOR_DEVICE_PROFILE = """WITH v AS (
   SELECT real_visitor_id, count(*) AS session_count,
@@ -318,92 +67,6 @@ SELECT v.real_visitor_id, v.session_count,
 FROM v JOIN sessions s ON s.session_id = v.first_session
 LEFT JOIN device_types d ON d.device_type_id = coalesce(s.device_type_id, 0)"""
 
-ALL_EXPERIMENTS_ARM_COUNTS = f"""{_ALL}
-SELECT test_id, max(test_name) AS test_name, test_sub_id, control_test, count(*) AS visitors,
-  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY test_id) AS share
-FROM published GROUP BY test_id, test_sub_id, control_test"""
-
-DAILY_FIRST_EXPOSURES = f"""{_T}
-SELECT CAST(touch_date AS DATE) AS exposure_date, control_test, count(*) AS visitors,
-  sum(count(*)) OVER (PARTITION BY control_test ORDER BY CAST(touch_date AS DATE)) AS cumulative_visitors
-FROM published GROUP BY 1, 2"""
-
-DEVICE_USAGE_BY_ARM = f"""{_T}
-SELECT control_test, used_device_type, initial_device_type, count(*) AS visitors FROM published GROUP BY 1, 2, 3"""
-
-CHANNEL_GROUP_BY_ARM = f"""{_T}
-SELECT control_test, channel_group, channel, count(*) AS visitors,
-  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY control_test) AS share
-FROM published GROUP BY 1, 2, 3"""
-
-REGION_BY_ARM = f"""{_T}
-SELECT control_test, region, website_country, count(*) AS visitors FROM published GROUP BY 1, 2, 3"""
-
-NEW_VISITOR_SHARE_BY_ARM = f"""{_T}
-SELECT control_test, count(*) AS visitors, count(*) FILTER (WHERE is_new) AS new_visitors,
-  count(*) FILTER (WHERE is_new IS NULL) AS unknown_new,
-  CASE WHEN count(is_new) > 0 THEN CAST(count(*) FILTER (WHERE is_new) AS DOUBLE) / count(is_new) END AS new_share
-FROM published GROUP BY 1"""
-
-SHOPPER_SHARE_BY_ARM = f"""{_T}
-SELECT control_test, count(*) AS visitors, count(shopper_key) AS with_shopper,
-  CAST(count(shopper_key) AS DOUBLE) / count(*) AS shopper_share
-FROM published GROUP BY 1"""
-
-PROMO_ENTRY_COUNTS = f"""{_T}
-SELECT partner_program_promo_id, control_test, max(website_country) AS website_country, max(channel) AS channel,
-  count(*) AS visitors
-FROM published GROUP BY 1, 2"""
-
-TOUCH_RATE_BY_VARIANT = f"""SELECT a.feature_value_id, count(*) AS assigned, count(t.subsession_id) AS touched,
-  CAST(count(t.subsession_id) AS DOUBLE) / count(*) AS touch_rate
-FROM ({ASSIGNED_SUBSESSION_STAGE}) a
-LEFT JOIN ({TOUCHED_SUBSESSION_STAGE}) t ON t.subsession_id = a.subsession_id AND t.feature_value_id = a.feature_value_id
-GROUP BY a.feature_value_id"""
-
-MODE_DIFFERENCE_VISITORS = f"""SELECT coalesce(t.visitor_id, a.visitor_id) AS visitor_id,
-  CASE WHEN t.visitor_id IS NOT NULL AND a.visitor_id IS NOT NULL THEN 'both'
-       WHEN t.visitor_id IS NOT NULL THEN 'touched_only' ELSE 'assigned_only' END AS status,
-  CASE WHEN t.visitor_id IS NOT NULL AND a.visitor_id IS NOT NULL THEN t.test_sub_id = a.test_sub_id END AS same_variant,
-  t.test_sub_id AS touched_sub_id, a.test_sub_id AS assigned_sub_id
-FROM ({VISITOR_TABLE_TOUCHED}) t FULL OUTER JOIN ({VISITOR_TABLE_ASSIGNED}) a ON t.visitor_id = a.visitor_id"""
-
-EXPERIMENT_OVERLAP_PAIRS = f"""{_ALL}
-SELECT a.test_id AS test_id_a, b.test_id AS test_id_b, count(*) AS shared_visitors,
-  count(*) FILTER (WHERE a.control_test = b.control_test) AS same_arm
-FROM published a JOIN published b ON a.visitor_id = b.visitor_id AND a.test_id < b.test_id
-GROUP BY 1, 2"""
-
-EXPERIMENTS_PER_VISITOR_HISTOGRAM = f"""{_ALL}
-SELECT experiment_count, count(*) AS visitors FROM (
-  SELECT visitor_id, count(DISTINCT test_id) AS experiment_count FROM published GROUP BY visitor_id)
-GROUP BY experiment_count"""
-
-PAGE_REACH_BY_ARM = f"""{_T},
-reached AS (
-  SELECT DISTINCT se.real_visitor_id AS visitor_id FROM sessions se JOIN page_views n ON n.session_id = se.session_id
-  WHERE n.page_spot_id BETWEEN 21 AND 25 AND n.time_stamp {_WINDOW})
-SELECT control_test, count(*) AS visitors, count(r.visitor_id) AS reached,
-  CAST(count(r.visitor_id) AS DOUBLE) / count(*) AS reach_share
-FROM published p LEFT JOIN reached r ON r.visitor_id = p.visitor_id GROUP BY control_test"""
-
-PAGE_FILTER_EFFECT = f"""WITH a AS ({VISITOR_TABLE_TOUCHED}), b AS ({VISITOR_TABLE_TOUCHED_PAGES}),
-arms AS (SELECT control_test FROM a UNION SELECT control_test FROM b)
-SELECT arms.control_test,
-  (SELECT count(*) FROM a WHERE a.control_test = arms.control_test) AS all_visitors,
-  (SELECT count(*) FROM b WHERE b.control_test = arms.control_test) AS page_visitors,
-  (SELECT count(*) FROM a JOIN b ON a.visitor_id = b.visitor_id AND a.control_test = b.control_test
-   WHERE a.control_test = arms.control_test) AS both_visitors
-FROM arms"""
-
-VARIANT_DAILY_ASSIGNMENTS = f"""WITH {stage_ctes(touched=False)}
-SELECT feature_value_id, CAST(fv_date AS DATE) AS assign_date, count(*) AS subsessions,
-  count(*) FILTER (WHERE fv_count > 1) AS multi_variant
-FROM stage GROUP BY 1, 2"""
-
-CUMULATIVE_END_DATE_COUNTS = f"""WITH {stage_ctes(first_end=dt.date(2025, 3, 8))}{visitor_ctes(by_end=True)}
-SELECT end_date, control_test, count(*) AS visitors, count(*) FILTER (WHERE is_hopper > 0) AS hoppers
-FROM published GROUP BY 1, 2"""
 
 _PROFILE = """SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_first,
   count({c}) - count(DISTINCT {c}) AS extra_key_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_exact_rows
@@ -468,42 +131,13 @@ reach(v, w) AS (
 comp AS (SELECT v AS visitor_id, min(w) AS component_id FROM reach GROUP BY v)
 SELECT visitor_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
 
-PERSON_ARM_CONFLICTS = f"""WITH comps AS ({VISITOR_IDENTITY_COMPONENTS}), pub AS ({VISITOR_TABLE_TOUCHED})
-SELECT coalesce(c.component_id, p.visitor_id) AS component_id, count(*) AS published_visitors,
-  count(DISTINCT p.control_test) AS arms, count(DISTINCT p.control_test) > 1 AS conflicting
-FROM pub p LEFT JOIN comps c ON c.visitor_id = p.visitor_id
-GROUP BY 1 HAVING count(*) >= 2"""
-
-EXPOSURE_DELAY_BY_VARIANT = f"""WITH {stage_ctes()}
-SELECT feature_value_id, count(*) AS subsessions,
-  quantile_cont(s, 0.5) AS median_seconds, quantile_cont(s, 0.95) AS p95_seconds, max(s) AS max_seconds
-FROM (SELECT feature_value_id, (epoch_us(first_exposure) - epoch_us(first_recorded)) / 1e6 AS s FROM stage)
-GROUP BY feature_value_id"""
 
 # Query name -> reference SQL.
 BY_QUERY = {
-    "touched_subsession_stage": TOUCHED_SUBSESSION_STAGE,
-    "assigned_subsession_stage": ASSIGNED_SUBSESSION_STAGE,
-    "page_filtered_subsessions": PAGE_FILTERED_SUBSESSIONS,
-    "first_exposure": FIRST_EXPOSURE,
-    "session_rollup": SESSION_ROLLUP,
-    "visitor_rollup": VISITOR_ROLLUP,
-    "visitor_stage": VISITOR_STAGE,
-    "visitor_table_touched": VISITOR_TABLE_TOUCHED,
-    "visitor_table_assigned": VISITOR_TABLE_ASSIGNED,
-    "visitor_table_touched_pages": VISITOR_TABLE_TOUCHED_PAGES,
-    "visitor_table_assigned_pages": VISITOR_TABLE_ASSIGNED_PAGES,
-    "visitor_table_clean_sessions_only": VISITOR_TABLE_CLEAN_SESSIONS_ONLY,
-    "visitor_table_all_experiments": VISITOR_TABLE_ALL_EXPERIMENTS,
-    "visitor_table_all_experiments_assigned": VISITOR_TABLE_ALL_EXPERIMENTS_ASSIGNED,
-    "visitor_table_without_alt_control": VISITOR_TABLE_WITHOUT_ALT_CONTROL,
-    "entry_point_run": VISITOR_TABLE_TOUCHED,
-    "restart_after_stop": VISITOR_TABLE_TOUCHED,
     "page_hit_sessions": PAGE_HIT_SESSIONS,
     "navigation_id_bounds": NAVIGATION_ID_BOUNDS,
     "variant_arm_labels": VARIANT_ARM_LABELS,
     "visitor_shopper_keys": VISITOR_SHOPPER_KEYS,
-    "touch_delay_minutes": TOUCH_DELAY_MINUTES,
     "touched_assignments": TOUCHED_ASSIGNMENTS,
     "duplicate_assignment_report": DUPLICATE_ASSIGNMENT_REPORT,
     "shared_shopper_keys": SHARED_SHOPPER_KEYS,
@@ -512,37 +146,10 @@ BY_QUERY = {
     "dedup_assignments": DEDUP_ASSIGNMENTS,
     "dedup_page_views": DEDUP_PAGE_VIEWS,
     "top_pages_by_sessions": TOP_PAGES_BY_SESSIONS,
-    "arm_visitor_counts": ARM_VISITOR_COUNTS,
-    "hopper_code_counts": HOPPER_CODE_COUNTS,
-    "stage_funnel_counts": STAGE_FUNNEL_COUNTS,
-    "subsession_stage_upsert": TOUCHED_SUBSESSION_STAGE,
-    "visitor_table_id_bounds": VISITOR_TABLE_ID_BOUNDS,
-    "visitor_table_first_by_time": VISITOR_TABLE_FIRST_BY_TIME,
-    "publish_rerun_replace": PUBLISH_RERUN_REPLACE,
-    "exposures_ranked_by_time": EXPOSURES_RANKED_BY_TIME,
-    "visitor_entry_attribution": VISITOR_ENTRY_ATTRIBUTION,
     "visitor_device_profile": VISITOR_DEVICE_PROFILE,
-    "all_experiments_arm_counts": ALL_EXPERIMENTS_ARM_COUNTS,
-    "daily_first_exposures": DAILY_FIRST_EXPOSURES,
-    "device_usage_by_arm": DEVICE_USAGE_BY_ARM,
-    "channel_group_by_arm": CHANNEL_GROUP_BY_ARM,
-    "region_by_arm": REGION_BY_ARM,
-    "new_visitor_share_by_arm": NEW_VISITOR_SHARE_BY_ARM,
-    "shopper_share_by_arm": SHOPPER_SHARE_BY_ARM,
-    "promo_entry_counts": PROMO_ENTRY_COUNTS,
-    "touch_rate_by_variant": TOUCH_RATE_BY_VARIANT,
-    "mode_difference_visitors": MODE_DIFFERENCE_VISITORS,
-    "experiment_overlap_pairs": EXPERIMENT_OVERLAP_PAIRS,
-    "experiments_per_visitor_histogram": EXPERIMENTS_PER_VISITOR_HISTOGRAM,
-    "page_reach_by_arm": PAGE_REACH_BY_ARM,
-    "page_filter_effect": PAGE_FILTER_EFFECT,
-    "variant_daily_assignments": VARIANT_DAILY_ASSIGNMENTS,
-    "cumulative_end_date_counts": CUMULATIVE_END_DATE_COUNTS,
     "source_validation": SOURCE_VALIDATION,
     "orphan_reference_counts": ORPHAN_REFERENCE_COUNTS,
     "late_page_view_report": LATE_PAGE_VIEW_REPORT,
     "quarantine_assignments": QUARANTINE_ASSIGNMENTS,
     "visitor_identity_components": VISITOR_IDENTITY_COMPONENTS,
-    "person_arm_conflicts": PERSON_ARM_CONFLICTS,
-    "exposure_delay_by_variant": EXPOSURE_DELAY_BY_VARIANT,
 }

@@ -202,6 +202,15 @@ def visitor_table_all_experiments_assigned(spark: SparkSession, root: str) -> Da
     return _all_published_by_job(spark, root, STANDARD_ASSIGNED, "visitor_table_all_experiments_assigned")
 
 
+def visitor_table_all_experiments_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _all_published_by_job(spark, root, STANDARD.replace(pages=CHECKOUT_PAGES), "visitor_table_all_experiments_pages")
+
+
+def visitor_table_by_time_pages(spark: SparkSession, root: str) -> DataFrame:
+    spec = STANDARD.replace(pages=CHECKOUT_PAGES, first_by=FIRST_BY_TIME)
+    return _published_by_job(spark, root, spec, "visitor_table_by_time_pages")
+
+
 # -- run control: audit, replace, restart, text entry point -------------------------
 
 

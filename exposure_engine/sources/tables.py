@@ -119,13 +119,13 @@ def load_sources(
     root: str,
     tables: tuple[str, ...] | None = None,
     locations: Mapping[str, str] | None = None,
-    verify: bool = False,
+    verify: bool = True,
 ) -> Sources:
     """Read the tracking tables found under root (one ``<name>.parquet`` each) with their
     declared schemas.
 
     ``locations`` may point individual tables elsewhere. Only the requested tables are
-    opened. With verify, every table's footer schema is checked against its declaration.
+    opened. Their footer schemas are checked against the declarations unless verify is off.
     """
     names = tables or tuple(SOURCE_SCHEMAS)
     locations = locations or {}

@@ -1,6 +1,7 @@
 """Quantiles, distinct counts, components and late rows against brute force on rows built here."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -133,6 +134,8 @@ def test_long_chain_converges_in_few_rounds(spark):
     random.Random(5).shuffle(order)
     pairs = [(v, 2000 + i) for i, v in enumerate(order)] + [(v, 2000 + i - 1) for i, v in enumerate(order) if i > 0]
     df = spark.createDataFrame(pairs, "visitor_id bigint, shopper_key bigint")
-    got = identity.visitor_components(spark, df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), max_rounds=12).collect()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = identity.visitor_components(spark, df, folder).collect()
+    assert len(os.listdir(folder)) <= 1 + 12  # the links at first and after each round
     assert {r["visitor_id"] for r in got} == set(order)
     assert all(r["component_id"] == 1 and r["component_size"] == 256 for r in got)

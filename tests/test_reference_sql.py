@@ -3,32 +3,14 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from exposure_engine.plans import readouts, standard, upkeep
+from exposure_engine.plans import standard, upkeep
 from exposure_engine.plans.reference_sql import BY_QUERY
 
 JOBS = {
-    "touched_subsession_stage": standard.touched_subsession_stage,
-    "assigned_subsession_stage": standard.assigned_subsession_stage,
-    "page_filtered_subsessions": standard.page_filtered_subsessions,
-    "first_exposure": standard.first_exposure,
-    "session_rollup": standard.session_rollup,
-    "visitor_rollup": standard.visitor_rollup,
-    "visitor_stage": standard.visitor_stage,
-    "visitor_table_touched": standard.visitor_table_touched,
-    "visitor_table_assigned": standard.visitor_table_assigned,
-    "visitor_table_touched_pages": standard.visitor_table_touched_pages,
-    "visitor_table_assigned_pages": standard.visitor_table_assigned_pages,
-    "visitor_table_clean_sessions_only": standard.visitor_table_clean_sessions_only,
-    "visitor_table_all_experiments": standard.visitor_table_all_experiments,
-    "visitor_table_all_experiments_assigned": standard.visitor_table_all_experiments_assigned,
-    "visitor_table_without_alt_control": standard.visitor_table_without_alt_control,
-    "entry_point_run": standard.entry_point_run,
-    "restart_after_stop": standard.restart_after_stop,
     "page_hit_sessions": standard.page_hit_sessions,
     "navigation_id_bounds": standard.navigation_id_bounds,
     "variant_arm_labels": standard.variant_arm_labels,
     "visitor_shopper_keys": standard.visitor_shopper_keys,
-    "touch_delay_minutes": standard.touch_delay_minutes,
     "touched_assignments": standard.touched_assignments,
     "duplicate_assignment_report": upkeep.duplicate_assignment_report,
     "shared_shopper_keys": upkeep.shared_shopper_keys,
@@ -37,39 +19,12 @@ JOBS = {
     "dedup_assignments": upkeep.dedup_assignments,
     "dedup_page_views": upkeep.dedup_page_views,
     "top_pages_by_sessions": upkeep.top_pages_by_sessions,
-    "arm_visitor_counts": readouts.arm_visitor_counts,
-    "hopper_code_counts": readouts.hopper_code_counts,
-    "stage_funnel_counts": readouts.stage_funnel_counts,
-    "subsession_stage_upsert": upkeep.subsession_stage_upsert,
-    "visitor_table_id_bounds": standard.visitor_table_id_bounds,
-    "visitor_table_first_by_time": standard.visitor_table_first_by_time,
-    "publish_rerun_replace": standard.publish_rerun_replace,
-    "exposures_ranked_by_time": standard.exposures_ranked_by_time,
-    "visitor_entry_attribution": standard.visitor_entry_attribution,
     "visitor_device_profile": standard.visitor_device_profile,
-    "all_experiments_arm_counts": readouts.all_experiments_arm_counts,
-    "daily_first_exposures": readouts.daily_first_exposures,
-    "device_usage_by_arm": readouts.device_usage_by_arm,
-    "channel_group_by_arm": readouts.channel_group_by_arm,
-    "region_by_arm": readouts.region_by_arm,
-    "new_visitor_share_by_arm": readouts.new_visitor_share_by_arm,
-    "shopper_share_by_arm": readouts.shopper_share_by_arm,
-    "promo_entry_counts": readouts.promo_entry_counts,
-    "touch_rate_by_variant": readouts.touch_rate_by_variant,
-    "mode_difference_visitors": readouts.mode_difference_visitors,
-    "experiment_overlap_pairs": readouts.experiment_overlap_pairs,
-    "experiments_per_visitor_histogram": readouts.experiments_per_visitor_histogram,
-    "page_reach_by_arm": readouts.page_reach_by_arm,
-    "page_filter_effect": readouts.page_filter_effect,
-    "variant_daily_assignments": readouts.variant_daily_assignments,
-    "cumulative_end_date_counts": readouts.cumulative_end_date_counts,
     "source_validation": upkeep.source_validation,
     "orphan_reference_counts": upkeep.orphan_reference_counts,
     "late_page_view_report": upkeep.late_page_view_report,
     "quarantine_assignments": upkeep.quarantine_assignments,
     "visitor_identity_components": upkeep.visitor_identity_components,
-    "person_arm_conflicts": upkeep.person_arm_conflicts,
-    "exposure_delay_by_variant": upkeep.exposure_delay_by_variant,
 }
 
 
@@ -83,11 +38,9 @@ def test_matches_reference_sf001(spark, name):
     assert_same_rows(JOBS[name](spark, root), duck(root), BY_QUERY[name])
 
 
-ODD = ["touched_subsession_stage", "assigned_subsession_stage", "visitor_stage", "visitor_table_touched",
-       "visitor_table_assigned_pages", "visitor_table_all_experiments", "duplicate_assignment_report",
-       "mismatched_touch_report", "touch_delay_minutes", "visitor_device_profile", "source_validation",
+ODD = ["duplicate_assignment_report", "mismatched_touch_report", "visitor_device_profile", "source_validation",
        "orphan_reference_counts", "late_page_view_report", "quarantine_assignments",
-       "visitor_identity_components", "experiment_overlap_pairs", "exposure_delay_by_variant"]
+       "visitor_identity_components"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -9,9 +9,10 @@ import datetime as dt
 
 import pytest
 
-from exposure_engine.plans.job import run_visitor_job
+from exposure_engine.plans.job import run_all_experiments, run_visitor_job
 from exposure_engine.plans.visitor_table import build_stages
 from exposure_engine.sources.audit import read_audit
+from exposure_engine.sources.published import read_published
 from exposure_engine.sources.schemas import SOURCE_SCHEMAS
 from exposure_engine.sources.tables import Sources
 from exposure_engine.spec import ExperimentSpec
@@ -143,3 +144,16 @@ def test_audited_run_counts(spark, example, tmp_path):
     row = read_audit(spark, str(tmp_path / "audit")).first()
     assert (row["subsession_cnt"], row["after_page_filtering_cnt"], row["visitor_count"], row["final_count"]) == (15, 6, 5, 5)
     assert row["pages"] == "42" and row["completed"] == 1 and res.run_id == row["run_id"]
+
+
+def test_all_experiments_honour_the_page_filter(spark, example, tmp_path):
+    out, audit = str(tmp_path / "out"), str(tmp_path / "audit")
+    assert run_all_experiments(spark, example, SPEC.replace(pages=(42,)), out, audit, str(tmp_path / "scratch")) == [1]
+    assert {r["visitor_id"] for r in read_published(spark, out, 1).collect()} == {1, 2, 4, 5, 7}
+    row = read_audit(spark, audit).first()
+    assert (row["subsession_cnt"], row["after_page_filtering_cnt"], row["visitor_count"], row["final_count"]) == (15, 6, 5, 5)
+
+
+def test_page_filter_and_first_by_time_together(example):
+    got = _published(build_stages(example, SPEC.replace(pages=(42,), first_by="time")))
+    assert {v: r[4] for v, r in got.items()} == {1: 100, 2: 200, 4: 400, 5: 500, 7: 700}
