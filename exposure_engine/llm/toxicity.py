@@ -112,8 +112,8 @@ def fit(texts: list[list[str]], labels: np.ndarray, landmarks: int = LANDMARKS,
         return ToxicWords(np.zeros(1 << 15), 0.0, np.zeros(TOP), 30.0 if share else -30.0)
     toxic, clean, seen = Counter(), Counter(), set()
     for words, label in zip(texts, labels):
-        longest = set(sorted(words, key=len)[-3:])  # copies of a text share these, and count once
-        if not label or not longest & seen:
+        longest = set(sorted(words, key=len)[-3:])  # copies of a text share all of these, and count once
+        if not label or not longest <= seen:
             (toxic if label else clean).update(words)
         if label:
             seen |= longest
