@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_LABELLED = 6_000
+MOST_LABELLED = 4_000
 
 
 def is_held_out(key: Column) -> Column:
