@@ -1,11 +1,10 @@
 """Document fingerprints by consistent weighted sampling, in Spark SQL functions alone.
 
 The terms of a text are its pairs of neighbouring words (and its last word), weighted by how
-often they occur. Each term belongs to one of the samples by its hash, and draws two gamma
-values and an offset that depend on the term alone; they turn its weight into a level and a
-rank, and the smallest rank of a sample is its value. Two texts agree on a sample with a
-probability equal to the generalised Jaccard similarity of its terms,
-sum(min(weights)) / sum(max(weights)). Samples that neither text has terms for don't count.
+often they occur. For every sample, each term draws two gamma values and an offset that depend
+on the term and the sample alone; they turn its weight into a level and a rank, and the smallest
+rank of all terms is the sample's value. Two texts agree on a sample with a probability equal to
+the generalised Jaccard similarity of their terms, sum(min(weights)) / sum(max(weights)).
 
 Defined results: null and empty texts are equal and have a fingerprint of their own; a table
 of one row follows itself; rows that repeat a key come in the order of their texts.
@@ -31,22 +30,25 @@ def _uniform(bits: Column, first: int, n: int) -> Column:
     return (F.shiftrightunsigned(bits, first).bitwiseAND((1 << n) - 1) + F.lit(0.5)) / F.lit(float(1 << n))
 
 
-def sample_rank(term: Column, weight: Column) -> Column:
-    """Logarithm of the rank that a weighted term has in its sample; the smallest wins.
+def sample_rank(term: Column, weight: Column, sample: int) -> Column:
+    """The rank that a weighted term has in a sample; the smallest wins.
 
-    scale and shape follow the gamma distribution with shape 2, the sum of two exponentials.
+    Scale and shape follow the gamma distribution with shape 2. The scale is drawn as the sum of two
+    exponentials, below and above, whose share in it is the offset. So terms that occur once,
+    which have level 0, take a single logarithm.
     """
-    bits, more = F.xxhash64(term, F.lit(1)), F.xxhash64(term, F.lit(2))
-    scale = -F.log(_uniform(bits, 0, 32) * _uniform(bits, 32, 32))
-    log_shape = F.log(-F.log(_uniform(more, 0, 21) * _uniform(more, 21, 21)))
-    offset = _uniform(more, 42, 22)
-    level = F.floor(F.log(weight) / scale + offset)
-    return log_shape - scale * (level - offset) - scale
+    bits, more = F.xxhash64(term, F.lit(2 * sample)), F.xxhash64(term, F.lit(2 * sample + 1))
+    shape = -F.log(_uniform(bits, 0, 21) * _uniform(bits, 21, 21))
+    above = _uniform(bits, 42, 22)
+    below = -F.log(_uniform(more, 0, 32))
+    scale = below - F.log(above)
+    level = F.floor((F.log(weight) + below) / scale)
+    return shape * above * F.when(weight > 1, F.exp(-scale * level)).otherwise(1.0)
 
 
 def fingerprint(texts: DataFrame, keys: list[str], text: str, samples: int = SAMPLES) -> DataFrame:
     """One row per row of `texts`, whose `keys` tell its rows apart: keys and `samples`, an
-    array of integers with 0 for samples without terms.
+    array of integers.
 
     Rows dealt out by some of the keys before aren't shuffled again.
     """
@@ -54,17 +56,13 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str, samples: int = SAM
     pairs = F.arrays_zip(F.col("__words").alias("a"), F.slice("__words", F.lit(2), F.size("__words")).alias("b"))
     terms = words.select(*keys, F.inline(pairs).alias("__a", "__b")).select(*keys, F.xxhash64("__a", "__b").alias("__term"))
     weighted = terms.groupBy(*keys, "__term").agg(F.count("*").alias("__weight"))
-    ranked = weighted.select(*keys, F.pmod("__term", F.lit(samples)).alias("__sample"), sample_rank(F.col("__term"), F.col("__weight")).alias("__rank"))
-    lowest = [F.min(F.when(F.col("__sample") == k, F.col("__rank"))).alias(f"__s{k}") for k in range(samples)]
-    value = [F.when(F.col(f"__s{k}").isNull(), 0).otherwise(F.hash(f"__s{k}")) for k in range(samples)]
-    return ranked.groupBy(*keys).agg(*lowest).select(*keys, F.array(*value).alias("samples"))
+    lowest = [F.min(sample_rank(F.col("__term"), F.col("__weight"), k)).alias(f"__s{k}") for k in range(samples)]
+    return weighted.groupBy(*keys).agg(*lowest).select(*keys, F.array(*(F.hash(f"__s{k}") for k in range(samples))).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Of the samples that either fingerprint has a value for, the share on which both agree."""
-    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (x != 0)), lambda x: x))
-    filled = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) | (y != 0)), lambda x: x))
-    return same / filled.cast("double")
+    """The share of the samples on which two fingerprints agree."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) / F.size(a).cast("double")
 
 
 def as_text(samples: Column) -> Column:

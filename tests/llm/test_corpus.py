@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,6 +143,15 @@ def test_fingerprints(docs):
     assert got[0]["fingerprint"] == got[1]["fingerprint"]
 
 
+def test_fingerprints_weigh_repeated_words(spark):
+    texts = [" ".join([f"rest{i}"] * (40 * i) + [f"w{i}x{j}" for j in range(200)]) for i in range(1, 21)]
+    got = {r["doc_id"]: r["near_edited"] for r in fingerprints.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        n = len(text) // 3
+        a, b = (Counter(zip(w, [*w[1:], None])) for w in (text.split(" "), (text[: len(text) - n] + texts[i - 1][:n]).split(" ")))
+        assert got[i] == pytest.approx((a & b).total() / (a | b).total(), abs=0.25)  # four standard deviations of 64 draws
+
+
 def test_classifiers_tell_held_out_texts(spark):
     r = random.Random(2)
     words = ["".join(r.choice("aeinorst") for _ in range(r.randrange(2, 8))) for _ in range(400)]
