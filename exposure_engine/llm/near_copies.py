@@ -62,19 +62,20 @@ def band_plan(band: int) -> tuple[int, int]:
     """Groups per deal and number of deals for sets of a band and the next one.
 
     Of `groups` groups, those that hold a common shingle and none of the differing ones number
-    `agree` on average; 20 of them over all deals leave a chance of exp(-20) for none.
+    `agree` on average; 20 of them over all deals leave a chance of exp(-20) for none. Small sets
+    need a group more than they have differing shingles, or every group may hold one.
     """
     ratio = LEAST[1] / LEAST[0]
     least, most = ratio**band, ratio ** (band + 2)
     differ = int(2 * most * (LEAST[1] - LEAST[0]) / (LEAST[1] + LEAST[0]))
     if not differ:
         return 0, 0  # such sets are linked only if they are equal
-    for deals in range(1, 200):
-        for groups in {int(least / 2 * i / 12) for i in range(1, 13)} - {0} or {1}:
-            agree = groups * math.exp(-differ / groups) * (1 - math.exp(-least / groups))
-            if agree * deals >= 20:
-                return groups, deals
-    return 1, 200
+    plans = []
+    for groups in {differ + 1, *(int(least / 2 * i / 12) for i in range(1, 13))} - {0, 1}:
+        agree = groups * (1 - 1 / groups) ** differ * (1 - math.exp(-least / groups))
+        plans.append((math.ceil(20 / agree), groups))
+    deals, groups = min(plans)
+    return groups, deals
 
 
 def sketches(shingles: np.ndarray) -> np.ndarray:

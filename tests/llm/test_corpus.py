@@ -81,6 +81,14 @@ def test_near_copies(docs):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_near_copies_of_few_words(spark):
+    texts = [" ".join(f"{n}x{i}w{j}" for j in range(n + more)) for n in range(5, 14) for i in range(5) for more in (0, 1)]
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i in range(0, len(texts), 2):
+        n = len(texts[i].split()) - 4  # shingles, all of which the next text has besides one more
+        assert (got[i], got[i + 1]) == (i, i if 4 * n >= 3 * (n + 1) else i + 1)
+
+
 def test_exact_copies(docs):
     groups = {}
     for i, t in TEXTS.items():
