@@ -13,8 +13,8 @@ first compared with one of them only. Groups that this leaves in more than one c
 compared in full across components. So a family of near copies costs a row per text and sketch.
 
 Defined results: null and blank texts have no shingles and are linked with nothing; a text with
-fewer words than a shingle has one shingle, its whole sequence; rows that repeat a key get the
-component of the first of them.
+fewer words than a shingle has one shingle, its whole sequence; rows that repeat a key or have none
+are compared by their own texts; a component without any key has a null id.
 """
 
 from __future__ import annotations
@@ -99,17 +99,17 @@ def parity_bits(shingles: np.ndarray) -> bytes:
 
 
 def describe(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: key, n (set size), node (an id that equal sets share) and parity bits."""
+    """Per row: key, row (a hash of key and text), n (set size), node (an id that equal sets share) and parity bits."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for part in slices(b, 1):
-                sets = shingle_sets(part.column(1))
+            for part in slices(b, 2):
+                sets = shingle_sets(part.column(2))
                 nodes = [_node(s) for s in sets]
-                yield pa.record_batch([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(map(parity_bits, sets), pa.binary())], ["key", "n", "node", "bits"])
+                yield pa.record_batch([part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(map(parity_bits, sets), pa.binary())], ["key", "row", "n", "node", "bits"])
 
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = rows.select("key", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("node"), F.lit(b"").alias("bits")).schema
+    rows = documents.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
+    schema = rows.select("key", "row", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("node"), F.lit(b"").alias("bits")).schema
     return rows.mapInArrow(of_task, schema)
 
 
@@ -165,9 +165,9 @@ def shared_sketches(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. nodes: node, key of one of its rows, n and bits."""
-    facts = nodes.select("node", "key", "n", "bits")
-    sided = pairs.join(facts.toDF("a", "a_key", "a_n", "a_bits"), "a").join(facts.toDF("b", "b_key", "b_n", "b_bits"), "b")
+    """The pairs (a, b) of nodes that are linked. nodes: node, row (of one of its texts), n and bits."""
+    facts = nodes.select("node", "row", "n", "bits")
+    sided = pairs.join(facts.toDF("a", "a_row", "a_n", "a_bits"), "a").join(facts.toDF("b", "b_row", "b_n", "b_bits"), "b")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -175,20 +175,19 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str,
             apart = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
             total = b.column(6).to_numpy() + b.column(7).to_numpy()
             fits = apart * (LEAST[0] + LEAST[1]) <= total * (LEAST[1] - LEAST[0])
-            yield pa.RecordBatch.from_arrays(b.columns[:4], ["a", "b", "a_key", "b_key"]).filter(pa.array(fits))
+            yield pa.RecordBatch.from_arrays(b.columns[:4], ["a", "b", "a_row", "b_row"]).filter(pa.array(fits))
 
     similar = (F.least("a_n", "b_n") * LEAST[1] >= F.greatest("a_n", "b_n") * LEAST[0]).alias("fits")
-    kind = dict(nodes.dtypes)["key"]
-    left = stored(sided.where(similar).select("a", "b", "a_key", "b_key", "a_bits", "b_bits", "a_n", "b_n").mapInArrow(near, f"a long, b long, a_key {kind}, b_key {kind}"), "near_pairs")
+    left = stored(sided.where(similar).select("a", "b", "a_row", "b_row", "a_bits", "b_bits", "a_n", "b_n").mapInArrow(near, "a long, b long, a_row long, b_row long"), "near_pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for part in slices(b, 1):
-                yield pa.record_batch([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1))], pa.binary())], ["key", "shingles"])
+                yield pa.record_batch([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1))], pa.binary())], ["row", "shingles"])
 
-    wanted = left.select(F.col("a_key").alias("key")).unionByName(left.select(F.col("b_key").alias("key"))).distinct()
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key").dropDuplicates(["key"])
-    made = stored(texts.mapInArrow(sets, f"key {kind}, shingles binary"), "near_sets")
+    wanted = left.select(F.col("a_row").alias("row")).unionByName(left.select(F.col("b_row").alias("row"))).distinct()
+    texts = documents.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text")).join(wanted, "row").dropDuplicates(["row"])
+    made = stored(texts.mapInArrow(sets, "row long, shingles binary"), "near_sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -199,7 +198,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str,
                 fits.append(LEAST[1] * common >= LEAST[0] * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays(b.columns[:2], ["a", "b"]).filter(pa.array(fits, pa.bool_()))
 
-    both = left.join(made.toDF("a_key", "x"), "a_key").join(made.toDF("b_key", "y"), "b_key")
+    both = left.join(made.toDF("a_row", "x"), "a_row").join(made.toDF("b_row", "y"), "b_row")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
@@ -219,11 +218,11 @@ def pairs_across(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: key, n_shingles and component_id, the smallest key that links lead to."""
+def with_first(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Per row: key, row, n and first, the key and row of the text with the smallest key that links lead to."""
     spark = documents.sparkSession
     rows = stored(describe(documents, key, text), "near_rows")
-    nodes = stored(rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")), "near_nodes")
+    nodes = stored(rows.where("n > 0").groupBy("node").agg(F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "row")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits")).withColumn("row", F.col("first.row")), "near_nodes")
     buckets = 1 + (rows.agg(F.sum("n")).first()[0] or 0) // (2 * BUCKET_SKETCHES)
     meeting = stored(shared_sketches(documents.select(F.col(text).alias("text")), buckets), "near_sketches")
     first = stored(verified(meeting.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, documents, key, text), "near_links")
@@ -237,16 +236,21 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     second = verified(across.join(tested, ["a", "b"], "left_anti"), nodes, documents, key, text)
     links = stored(second.unionByName(first), "near_links")
 
-    keyed = nodes.select("node", "key")
-    named = links.join(keyed.toDF("a", "x"), "a").join(keyed.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    ends = component_roots(spark, named, new_run_folder(spark, "near_roots"))
-    labels = keyed.join(ends, keyed.key == ends.u, "left").select("node", F.coalesce("root", "key").alias("component"))
-    out = rows.join(labels, "node", "left")
-    return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
+    ends = component_roots(spark, links, new_run_folder(spark, "near_roots"))
+    members = nodes.join(ends, nodes.node == ends.u, "left").select("node", "first", F.coalesce("root", "node").alias("part"))
+    firsts = members.groupBy("part").agg(F.min("first").alias("first"))
+    return rows.join(members.select("node", "part").join(firsts, "part"), "node", "left").select("key", "row", "n", "first")
+
+
+def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: key, n_shingles and component_id, the smallest key that links lead to."""
+    return with_first(documents, key, text).select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first.key", "key").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` with one document of each group of near copies, the one with the smallest key."""
-    groups = near_copy_groups(documents, key, text).select(F.col(key).alias("__key"), "component_id").distinct()
-    gone = groups.where("__key <> component_id").select("__key")
-    return documents.join(gone, F.col(f"`{key}`") == F.col("__key"), "left_anti")
+    """`documents` with one document of each group of near copies, the one with the smallest key.
+
+    Rows that repeat both key and text stay or go together.
+    """
+    gone = with_first(documents, key, text).where("row <> first.row").select(F.col("row").alias("__row")).distinct()
+    return documents.join(gone, F.xxhash64(key, text) == F.col("__row"), "left_anti")

@@ -89,6 +89,16 @@ def test_near_copies_of_few_words(spark):
         assert (got[i], got[i + 1]) == (i, i if 4 * n >= 3 * (n + 1) else i + 1)
 
 
+def test_near_copies_with_repeated_and_missing_keys(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, d), (4, d + " end"), (None, c + " end"), (None, "on its own"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_copies.near_copy_groups(docs).collect())
+    assert got == Counter([(1, 36, 1), (2, 37, 1), (2, 36, 2), (3, 36, 3), (3, 36, 3), (4, 37, 3), (None, 37, 3), (None, 1, None), (None, 0, None)])
+    kept = near_copies.drop_near_copies(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, d), (None, "on its own"), (None, None)])
+
+
 def test_exact_copies(docs):
     groups = {}
     for i, t in TEXTS.items():
