@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, mixing, near_copies, passages, quality, sharding, toxicity
+from exposure_engine.llm import bpe, exact_copies, fingerprints, huffman, main_text, mixing, near_copies, passages, quality, sharding, toxicity
 from exposure_engine.llm.labelled import is_held_out, labelled_sample
 from exposure_engine.session import new_run_folder
 
@@ -95,3 +95,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text without the passages that earlier documents hold."""
     left = passages.repeated_spans(documents(spark, folder))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), F.size("spans").alias("n_spans"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what the site puts around it."""
+    pages = main_text.with_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

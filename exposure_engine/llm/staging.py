@@ -33,3 +33,18 @@ def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     with _shuffles_freed(spark):
         df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class StoredParts:
+    """A table in the shared folder that is written in several steps. Without any, it is empty."""
+
+    def __init__(self, spark: SparkSession, label: str, schema: str) -> None:
+        self._spark, self._schema, self._path = spark, schema, new_run_folder(spark, label)
+        spark.createDataFrame([], schema).write.parquet(self._path)
+
+    def add(self, rows: DataFrame) -> None:
+        with _shuffles_freed(self._spark):
+            rows.write.mode("append").parquet(self._path)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
