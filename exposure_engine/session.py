@@ -83,3 +83,27 @@ class FileSystem:
         if not fs.exists(path):
             return []
         return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+
+    def list_files(self, p: str) -> list[str]:
+        path, fs = self._path(p)
+        return [s.getPath().getName() for s in fs.listStatus(path) if s.isFile()] if fs.exists(path) else []
+
+    def read_text(self, p: str) -> str:
+        path, fs = self._path(p)
+        stream = fs.open(path)
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write_new(self, p: str, text: str) -> bool:
+        """Write a file that appears whole or not at all; False if there is one of that name already."""
+        draft = f"{p}.{uuid.uuid4().hex}.draft"
+        path, fs = self._path(draft)
+        stream = fs.create(path, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        taken = self.exists(p) or not fs.rename(path, self._path(p)[0])
+        if taken:
+            fs.delete(path, False)
+        return not taken

@@ -1,13 +1,13 @@
 """Publishing one experiment's visitor table, replacing the previous result.
 
-Layout: ``<root>/test_id=<id>/`` holds the Parquet files of one experiment (without a
-test_id column: the folder name carries it), so reading ``<root>`` yields every
-experiment's rows. A run writes its result to a hidden staging folder first and only
-then swaps it into place, so readers never see a partial result, a failed or stopped
-run leaves the previous result readable, and an empty result still leaves a folder with
-the full schema. The replaced version moves to a hidden ``_replaced`` folder, which
-Spark's readers skip, from where it can be restored. The swap is two renames: atomic
-per rename on HDFS, a copy on object stores.
+Every run writes a new version, ``<root>/test_id=<id>/run=<run>/``, as Parquet files without a
+test_id column. One manifest under the root says which version of each experiment readers get.
+It is switched in one atomic step, for all experiments of a run together. So a run that stops
+anywhere leaves the earlier results readable, an empty result replaces like any other, and
+readers can be returned to an earlier version without computing it again.
+
+The newest `keep` versions stay listed. Files of older ones are deleted if this process wrote
+them; those of earlier processes are left for the owner of the root to remove.
 """
 
 from __future__ import annotations
@@ -16,53 +16,104 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_engine.session import FileSystem
+from exposure_engine.sources.manifest import Manifest
 from exposure_engine.sources.schemas import VISITOR_TABLE
 
+KEEP_VERSIONS = 3
+FILES_PER_EXPERIMENT = 16  # at most, when all experiments are written at once
 
-def experiment_folder(root: str, feature_id: int) -> str:
-    return f"{root.rstrip('/')}/test_id={feature_id}"
+_written: set[str] = set()  # version folders written by this process
 
 
-def _swap_in(fs: FileSystem, staged: str, root: str, feature_id: int, run_id: int) -> None:
-    target = experiment_folder(root, feature_id)
-    if fs.exists(target):
-        archive = f"{root.rstrip('/')}/_replaced/{run_id}"
-        fs.mkdirs(archive)
-        fs.rename(target, f"{archive}/test_id={feature_id}")
-    fs.rename(staged, target)
+def _manifest(spark: SparkSession, root: str) -> Manifest:
+    return Manifest(spark, f"{root.rstrip('/')}/_manifest")
 
 
-def publish_visitors(spark: SparkSession, published: DataFrame, root: str, feature_id: int, run_id: int) -> str:
-    """Replace experiment feature_id's folder under root with these rows, even when there are none."""
-    fs = FileSystem(spark)
-    staging = f"{root.rstrip('/')}/_staging/{run_id}"
-    staged = f"{staging}/test_id={feature_id}"
-    published.where(F.col("test_id") == feature_id).drop("test_id").write.mode("errorifexists").parquet(staged)
-    _swap_in(fs, staged, root, feature_id, run_id)
-    return experiment_folder(root, feature_id)
+def _switch(spark: SparkSession, root: str, folders: dict[int, str], keep: int) -> None:
+    """Make these folders the newest versions of their experiments, then delete what is no longer listed."""
+    root = root.rstrip("/")
+    _written.update(f"{root}/{folder}" for folder in folders.values())
+    dropped: list[str] = []
+
+    def edit(content: dict) -> dict:
+        dropped.clear()
+        for feature_id, folder in folders.items():
+            entry = content.setdefault(str(feature_id), {"newest": 0, "stored": {}})
+            entry["newest"] += 1
+            entry["current"] = entry["newest"]
+            entry["stored"][str(entry["newest"])] = folder
+            old = sorted(entry["stored"], key=int)[:-keep]
+            dropped.extend(f"{root}/{entry['stored'].pop(version)}" for version in old)
+        return content
+
+    _manifest(spark, root).change(edit)
+    for folder in _written.intersection(dropped):
+        FileSystem(spark).delete_own(folder)
+        _written.discard(folder)
 
 
-def publish_experiments(spark: SparkSession, published: DataFrame, root: str, feature_ids: list[int], run_id: int) -> None:
-    """Replace the folder of every listed experiment with its rows from one multi-experiment result.
+def publish_visitors(
+    spark: SparkSession, published: DataFrame, root: str, feature_id: int, run_id: int, keep: int = KEEP_VERSIONS
+) -> None:
+    """Replace experiment feature_id's result under root with these rows, even when there are none."""
+    folder = f"test_id={feature_id}/run={run_id}"
+    published.where(F.col("test_id") == feature_id).drop("test_id").write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{folder}")
+    _switch(spark, root, {feature_id: folder}, keep)
+
+
+def publish_experiments(
+    spark: SparkSession, published: DataFrame, root: str, feature_ids: list[int], run_id: int, keep: int = KEEP_VERSIONS
+) -> None:
+    """Replace the result of every listed experiment with its rows from one multi-experiment result.
 
     The rows are written once, partitioned by test_id; experiments without rows get an
-    empty folder with the full schema.
+    empty version with the full schema.
     """
     fs = FileSystem(spark)
-    staging = f"{root.rstrip('/')}/_staging/{run_id}"
-    published.write.mode("errorifexists").partitionBy("test_id").parquet(f"{staging}/all")
-    written = set(fs.list_dirs(f"{staging}/all"))
+    root = root.rstrip("/")
+    staging = f"{root}/_staging/{run_id}"
+    part = F.pmod(F.xxhash64("visitor_id"), F.lit(FILES_PER_EXPERIMENT))
+    published.repartition("test_id", part).write.mode("errorifexists").partitionBy("test_id").parquet(staging)
+    written = set(fs.list_dirs(staging))
     empty = published.where(F.lit(False)).drop("test_id")
-    for fid in feature_ids:
-        name = f"test_id={fid}"
-        staged = f"{staging}/all/{name}"
-        if name not in written:
-            empty.write.mode("errorifexists").parquet(staged)
-        _swap_in(fs, staged, root, fid, run_id)
-
-
-def read_published(spark: SparkSession, root: str, feature_id: int | None = None) -> DataFrame:
-    """Published rows under root (of one experiment, or all), with the declared 21 columns."""
-    reader = spark.read.schema(VISITOR_TABLE).option("basePath", root)
-    path = root if feature_id is None else experiment_folder(root, feature_id)
-    return reader.parquet(path).select(*VISITOR_TABLE.fieldNames())
+    folders = {}
+    for feature_id in feature_ids:
+        folders[feature_id] = f"test_id={feature_id}/run={run_id}"
+        if f"test_id={feature_id}" in written:
+            fs.mkdirs(f"{root}/test_id={feature_id}")
+            fs.rename(f"{staging}/test_id={feature_id}", f"{root}/{folders[feature_id]}")
+        else:
+            empty.write.mode("errorifexists").parquet(f"{root}/{folders[feature_id]}")
+    _switch(spark, root, folders, keep)
+
+
+def return_to_version(spark: SparkSession, root: str, feature_id: int, version: int) -> None:
+    """Give readers a stored earlier (or later) version of an experiment's result, as it was published."""
+
+    def edit(content: dict) -> dict:
+        entry = content.get(str(feature_id), {"stored": {}})
+        if str(version) not in entry["stored"]:
+            raise ValueError(f"version {version} of experiment {feature_id} is not stored; stored are {sorted(entry['stored'], key=int)}")
+        entry["current"] = version
+        return content
+
+    _manifest(spark, root).change(edit)
+
+
+def stored_versions(spark: SparkSession, root: str, feature_id: int) -> tuple[dict[int, str], int | None]:
+    """Folders of an experiment's stored versions, and the version that readers get."""
+    entry = _manifest(spark, root).read().get(str(feature_id), {"stored": {}})
+    return {int(v): f"{root.rstrip('/')}/{folder}" for v, folder in entry["stored"].items()}, entry.get("current")
+
+
+def read_published(spark: SparkSession, root: str, feature_id: int | None = None, version: int | None = None) -> DataFrame:
+    """Published rows under root (of one experiment, or all), with the declared 21 columns.
+
+    `version` reads a stored version of one experiment instead of the current one.
+    """
+    content = _manifest(spark, root).read()
+    wanted = content if feature_id is None else {k: v for k, v in content.items() if k == str(feature_id)}
+    folders = [f"{root.rstrip('/')}/{entry['stored'][str(version or entry['current'])]}" for entry in wanted.values()]
+    if not folders:
+        raise FileNotFoundError(f"nothing published under {root}" + ("" if feature_id is None else f" for experiment {feature_id}"))
+    return spark.read.schema(VISITOR_TABLE).option("basePath", root).parquet(*folders).select(*VISITOR_TABLE.fieldNames())

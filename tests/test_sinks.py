@@ -11,7 +11,7 @@ from conftest import data_dir, rows_of
 from exposure_engine.plans import job, standard
 from exposure_engine.plans.visitor_table import visitor_table
 from exposure_engine.sources.audit import read_audit, read_audit_log
-from exposure_engine.sources.published import read_published
+from exposure_engine.sources.published import publish_visitors, read_published, return_to_version, stored_versions
 from exposure_engine.sources.schemas import VISITOR_TABLE
 from exposure_engine.sources.tables import load_sources
 
@@ -35,7 +35,8 @@ def test_rerun_replaces_only_its_experiment_even_when_empty(spark, ws):
     _run(spark, src, standard.STANDARD.replace(start_date=empty_day, end_date=empty_day), ws)
     everything = read_published(spark, ws["results"])
     assert rows_of(everything) == rows_of(visitor_table(src, other))
-    emptied = spark.read.parquet(f"{ws['results']}/test_id=4001")
+    stored, current = stored_versions(spark, ws["results"], 4001)
+    emptied = spark.read.parquet(stored[current])
     assert emptied.count() == 0
     assert set(emptied.columns) == set(VISITOR_TABLE.fieldNames()) - {"test_id"}
 
@@ -94,3 +95,40 @@ def test_all_experiments_one_folder_and_audit_row_each(spark, ws):
     assert audit.count() == len(ids) and audit.where("completed = 1").count() == len(ids)
     one = read_published(spark, ws["results"], 4001)
     assert rows_of(one) == rows_of(visitor_table(src, standard.STANDARD))
+
+
+def _versions(spark, n):
+    return [spark.createDataFrame([(1, v)], "test_id long, visitor_id long").select(*[F.col(f.name) if f.name in ("test_id", "visitor_id") else F.lit(None).cast(f.dataType).alias(f.name) for f in VISITOR_TABLE]) for v in range(n)]
+
+
+def test_versions_are_kept_dropped_and_returned_to(spark, ws):
+    root = ws["results"]
+    for run, rows in enumerate(_versions(spark, 5)):
+        publish_visitors(spark, rows, root, 1, run)
+    stored, current = stored_versions(spark, root, 1)
+    assert sorted(stored) == [3, 4, 5] and current == 5
+    assert sorted(os.listdir(f"{root}/test_id=1")) == ["run=2", "run=3", "run=4"]
+    return_to_version(spark, root, 1, 4)
+    assert [r.visitor_id for r in read_published(spark, root).collect()] == [3]
+    assert [r.visitor_id for r in read_published(spark, root, 1, version=5).collect()] == [4]
+    with pytest.raises(ValueError, match="not stored"):
+        return_to_version(spark, root, 1, 1)
+
+
+@pytest.mark.parametrize("gap", ["write", "switch"])
+def test_a_run_stopped_while_publishing_leaves_the_earlier_result(spark, ws, monkeypatch, gap):
+    before, after = _versions(spark, 2)
+    publish_visitors(spark, before, ws["results"], 1, 1)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        if gap == "write":
+            broken.setattr("exposure_engine.sources.published._switch", stop)
+        else:
+            broken.setattr("exposure_engine.session.FileSystem.write_new", stop)
+        publish_visitors(spark, after, ws["results"], 1, 2)
+    assert [r.visitor_id for r in read_published(spark, ws["results"]).collect()] == [0]
+    publish_visitors(spark, after, ws["results"], 1, 3)
+    assert [r.visitor_id for r in read_published(spark, ws["results"]).collect()] == [1]
