@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.labels import alt_control_flag, control_flag, exclusion_flag, non_permanent
@@ -51,8 +51,8 @@ def stage_keys(spec: ExperimentSpec, end_dates: tuple | None = None) -> list[str
     return experiment_keys(spec) + (["end_date"] if end_dates is not None else [])
 
 
-def in_window_assignments(assignments: DataFrame, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
-    """Visitor-targeted, subsession-tracked, non-permanent assignments recorded in the window.
+def is_counted(spec: ExperimentSpec, after: dt.datetime | None = None) -> Column:
+    """Whether an assignment is visitor-targeted, subsession-tracked, non-permanent and recorded in the window.
 
     The window is inclusive at both ends; its end is midnight at the start of end_date.
     With after, only assignments recorded strictly after that instant count (the later
@@ -62,12 +62,19 @@ def in_window_assignments(assignments: DataFrame, spec: ExperimentSpec, after: d
     in_window = recorded.between(ntz(spec.window_start), ntz(spec.window_end))
     if after is not None:
         in_window = in_window & (recorded > ntz(after))
-    return assignments.where(
+    return (
         non_permanent(F.col("permanent_treatment"))
         & (F.col("target_type_id") == VISITOR_TARGET)
         & (F.col("tracking_type_id") == SUBSESSION_TRACKING)
         & in_window
-    ).select("treatment_tracking_id", F.col("tracking_id").alias("subsession_id"), "recorded_date")
+    )
+
+
+def in_window_assignments(assignments: DataFrame, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
+    """The assignments that count, with the subsession they tracked."""
+    return assignments.where(is_counted(spec, after)).select(
+        "treatment_tracking_id", F.col("tracking_id").alias("subsession_id"), "recorded_date"
+    )
 
 
 def experiment_variants(variants: DataFrame, feature_id: int | None) -> DataFrame:
@@ -181,8 +188,13 @@ def subsession_stage(
     return finish_stage(per_subsession, sources, spec, keys)
 
 
-def finish_stage(per_subsession: DataFrame, sources: Sources, spec: ExperimentSpec, keys: list[str]) -> DataFrame:
-    """Look up each subsession's identified session, one row per subsession, and round the exposure time."""
+def finish_stage(
+    per_subsession: DataFrame, sources: Sources, spec: ExperimentSpec, keys: list[str], extra: list[str] = ()
+) -> DataFrame:
+    """Look up each subsession's identified session, one row per subsession, and round the exposure time.
+
+    Columns named in extra are kept as they are.
+    """
     sessions = identified_sessions(sources.sessions, spec.clean_sessions_only)
     stage = per_subsession.join(sessions, "session_id")
     return stage.select(
@@ -191,6 +203,7 @@ def finish_stage(per_subsession: DataFrame, sources: Sources, spec: ExperimentSp
         round_to_minute(F.col("first_exposure")).alias("fv_date"),
         exclusion_flag(F.col("exclusion_type_id")).alias("se_exclusion_type"),
         *CARRIED,
+        *extra,
     )
 
 

@@ -1,84 +1,55 @@
-"""Keeping a stored subsession stage current as later assignments arrive.
+"""Merging new rows into a stored subsession stage.
 
-A stage row cannot be merged from stage rows alone: its variant count is a distinct
-count, so two halves with variants {10} and {10, 11} must give 2, not 3. The store
-therefore keeps *parts*, one row per subsession and variant, whose every column merges
-by min or max; the stage is a grouping of the parts. A merge unions the stored parts
-with the new ones, regroups by (subsession, variant) and writes a new version of the
-store, so each subsession and variant appears once and readers of the previous version
-are never disturbed. The number of parts per subsession is bounded by the experiment's
-variants, a small dimension.
+Every column of the stage is a minimum, a maximum, a lookup or a distinct count. New
+assignments, variants and touches can only add combinations, so a stage row merges with the
+row that the new combinations alone would give. For the distinct count, the stored stage also
+holds the set of each subsession's variants, which the experiment's few variants bound.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.operators.exposures import combinations, experiment_keys, finish_stage
-from exposure_engine.session import FileSystem
-from exposure_engine.sources.tables import Sources
+from exposure_engine.sources.schemas import STORED_STAGE
+from exposure_engine.sources.tables import Sources, conform
 from exposure_engine.spec import ExperimentSpec
 
-_MERGE = {
-    "feature_id": F.max,
-    "fv_is_control": F.max,
-    "fv_is_alt_control": F.max,
-    "session_id": F.max,
-    "partner_program_promo_id": F.max,
-    "first_exposure": F.min,
-    "first_recorded": F.min,
-    "first_touch": F.min,
-}
-
-
-def stage_parts(sources: Sources, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
-    """One row per (subsession, variant) of the window (or of its part after `after`)."""
-    exposure_time = "first_touch" if spec.touched else "recorded_date"
-    c = combinations(sources, spec, after).withColumn("first_exposure", F.col(exposure_time)).withColumn(
-        "first_recorded", F.col("recorded_date")
-    )
-    return merge_parts(c)
-
-
-def merge_parts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("subsession_id", "feature_value_id").agg(*[f(c).alias(c) for c, f in _MERGE.items()])
-
-
-def stage_from_parts(sources: Sources, parts: DataFrame, spec: ExperimentSpec) -> DataFrame:
-    """The subsession stage (with carried columns) from stored parts."""
-    per_subsession = parts.groupBy("subsession_id").agg(
-        F.max("feature_value_id").alias("feature_value_id"),
-        *[f(c).alias(c) for c, f in _MERGE.items()],
-        F.count(F.lit(1)).cast("int").alias("fv_count"),
+_LARGEST = ("feature_value_id", "fv_is_control", "fv_is_alt_control")
+_SMALLEST = ("fv_date", "first_recorded", "first_touch")
+_KEYS = ["feature_id", "subsession_id"]
+
+
+def stage_with_variants(sources: Sources, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
+    """The subsession stage of the window (or of its part after `after`), ready to be stored or merged."""
+    keys = experiment_keys(spec)
+    feature = [] if keys else [F.max("feature_id").alias("feature_id")]
+    per_subsession = combinations(sources, spec, after).groupBy(*keys, "subsession_id").agg(
+        *feature,
+        *[F.max(c).alias(c) for c in (*_LARGEST, "session_id", "partner_program_promo_id")],
+        F.min("first_touch" if spec.touched else "recorded_date").alias("first_exposure"),
+        F.min("recorded_date").alias("first_recorded"),
+        F.min("first_touch").alias("first_touch"),
+        F.collect_set("feature_value_id").alias("variants"),
     )
-    return finish_stage(per_subsession, sources, spec, experiment_keys(spec))
-
-
-class StageStore:
-    """Versions of the stored parts under one folder; the highest version is current."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.fs = FileSystem(spark)
+    counted = per_subsession.withColumn("fv_count", F.size("variants"))
+    return conform(finish_stage(counted, sources, spec, keys, extra=["variants"]), STORED_STAGE)
 
-    def _versions(self) -> list[int]:
-        return sorted(int(d[1:]) for d in self.fs.list_dirs(self.folder) if d.startswith("v") and d[1:].isdigit())
 
-    def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no stored stage under {self.folder}")
-        return self.spark.read.parquet(f"{self.folder}/v{versions[-1]}")
+def merge_stages(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per experiment and subsession of either stage. Each has at most one row per key."""
+    both = old.alias("o").join(new.alias("n"), _KEYS, "full")
+    variants = F.array_union(F.coalesce("o.variants", F.array().cast("array<long>")), F.coalesce("n.variants", F.array().cast("array<long>")))
 
-    def write(self, parts: DataFrame) -> None:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        parts.write.mode("errorifexists").parquet(f"{self.folder}/v{nxt}")
+    def merged(c: str) -> F.Column:
+        if c == "variants":
+            return variants
+        if c == "fv_count":
+            return F.size(variants)
+        pick = F.greatest if c in _LARGEST else F.least if c in _SMALLEST else F.coalesce
+        return pick(F.col(f"n.{c}"), F.col(f"o.{c}"))
 
-    def merge(self, new_parts: DataFrame) -> None:
-        """Upsert by (subsession, variant): existing parts are updated, new ones added."""
-        self.write(merge_parts(self.read().unionByName(new_parts)))
+    return both.select(*[F.col(c) if c in _KEYS else merged(c).alias(c) for c in STORED_STAGE.fieldNames()])

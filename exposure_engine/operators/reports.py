@@ -107,6 +107,27 @@ def mode_difference_visitors(touched: DataFrame, assigned: DataFrame) -> DataFra
     return j.select("visitor_id", status.alias("status"), same.alias("same_variant"), "touched_sub_id", "assigned_sub_id")
 
 
+def publication_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per experiment, how two published results differ: visitors in both, those of them whose
+    arm, hopper code or either changed, and visitors in one result only."""
+
+    def side(published: DataFrame, name: str) -> DataFrame:
+        return published.select("test_id", "visitor_id", F.struct("control_test", "is_hopper").alias(name))
+
+    both = side(before, "b").join(side(after, "a"), ["test_id", "visitor_id"], "full_outer")
+    published = F.col("b").isNotNull() & F.col("a").isNotNull()
+    arm = published & ~F.col("b.control_test").eqNullSafe(F.col("a.control_test"))
+    hopper = published & ~F.col("b.is_hopper").eqNullSafe(F.col("a.is_hopper"))
+    return both.groupBy("test_id").agg(
+        F.count_if(published).alias("published"),
+        F.count_if(arm).alias("arm_changed"),
+        F.count_if(hopper).alias("hopper_changed"),
+        F.count_if(arm | hopper).alias("changed"),
+        F.count_if(F.col("b").isNull()).alias("added"),
+        F.count_if(F.col("a").isNull()).alias("removed"),
+    )
+
+
 def experiments_per_visitor_histogram(published: DataFrame) -> DataFrame:
     per_visitor = published.groupBy("visitor_id").agg(F.count_distinct("test_id").alias("experiment_count"))
     return per_visitor.groupBy("experiment_count").agg(F.count(F.lit(1)).alias("visitors"))

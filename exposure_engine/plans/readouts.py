@@ -6,10 +6,12 @@ readout, from the raw logs to the report, as one query.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.operators import exposures, pages, reports
+from exposure_engine.operators import balance, exposures, outcomes, pages, reports, spells
 from exposure_engine.plans.standard import (
     CHECKOUT_PAGES,
     STANDARD,
@@ -18,7 +20,7 @@ from exposure_engine.plans.standard import (
     sources,
 )
 from exposure_engine.plans.visitor_table import build_stages, visitor_table, visitor_tables_by_end_date
-from exposure_engine.sources.tables import Sources
+from exposure_engine.sources.tables import Sources, load_sources
 
 
 def _touched(src: Sources) -> DataFrame:
@@ -139,3 +141,42 @@ def stage_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     out = ids.join(sub, "feature_id", "left").join(vis, "feature_id", "left").join(pub, "feature_id", "left")
     counts = ["subsessions", "visitors", "attributed", "not_excluded", "published"]
     return out.select("feature_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+# -- what visitors did after their exposure --------------------------------------------
+
+OUTCOME_PERIOD = dt.timedelta(days=7)
+
+
+def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors of every experiment who met one variant throughout, with their views and checkouts after exposure."""
+    src = sources(spark, root)
+    steady = _all(src).where(F.col("is_hopper") == 0)
+    return outcomes.with_outcomes(steady, outcomes.views_per_minute(src.page_views, src.sessions, CHECKOUT_PAGES), OUTCOME_PERIOD)
+
+
+def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout rate and page views per variant against control, with standard errors."""
+    return outcomes.readout(_outcomes(spark, root))
+
+
+def segment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout rate per variant against control within device, channel, region and new-visitor segments."""
+    return outcomes.segment_readout(_outcomes(spark, root))
+
+
+def experiment_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """How the checkout effect of one experiment depends on the visitor's arm in another."""
+    return outcomes.interactions(_outcomes(spark, root))
+
+
+def variant_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's exposures per experiment as unbroken spells of one variant."""
+    return spells.variant_spells(exposures.subsession_stage(sources(spark, root), STANDARD.replace(feature_id=None)))
+
+
+def arm_balance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned visitors per variant of every experiment against the planned traffic split."""
+    splits = load_sources(spark, root, tables=("variant_splits",)).variant_splits
+    src = sources(spark, root)
+    return balance.arm_balance(visitor_table(src, STANDARD_ASSIGNED.replace(feature_id=None)), src.variants, splits)

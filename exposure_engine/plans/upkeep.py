@@ -16,6 +16,8 @@ from exposure_engine.operators import distributions, exposures, identity, increm
 from exposure_engine.plans.standard import CHECKOUT_PAGES, STANDARD, WINDOW_END, WINDOW_START, sources
 from exposure_engine.plans.visitor_table import visitor_table
 from exposure_engine.session import new_run_folder
+from exposure_engine.sources.bucketed import BucketedTable
+from exposure_engine.sources.schemas import STORED_STAGE
 from exposure_engine.sources.tables import load_sources
 
 TOP_PAGES = 20
@@ -187,17 +189,16 @@ def approx_daily_active_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 # The stored part of the window in the upsert demonstration ends here (inclusive).
 UPSERT_SPLIT = dt.date(2025, 3, 31)
+UPSERT_BUCKETS = 16
 
 
 def subsession_stage_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Store the touched stage for the window up to the split date, then merge the later
     assignments into it by subsession id; the result equals the full-window stage."""
     src = sources(spark, root)
-    folder = new_run_folder(spark, "subsession_stage_upsert")
     first = STANDARD.replace(end_date=UPSERT_SPLIT)
-    store = incremental.StageStore(spark, folder)
-    store.write(incremental.stage_parts(src, first))
-    later = incremental.stage_parts(src, STANDARD, after=first.window_end)
-    store.merge(later)
-    return exposures.stage_columns(incremental.stage_from_parts(src, store.read(), STANDARD))
-
+    folder = new_run_folder(spark, "subsession_stage_upsert")
+    stage = BucketedTable(spark, folder, STORED_STAGE, "subsession_id", UPSERT_BUCKETS)
+    stage.replace(incremental.stage_with_variants(src, first), list(range(UPSERT_BUCKETS)))
+    stage.update(incremental.stage_with_variants(src, STANDARD, after=first.window_end), incremental.merge_stages)
+    return exposures.stage_columns(stage.read())

@@ -7,6 +7,7 @@ changed type fails the job at read time instead of silently producing nulls.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     IntegerType,
@@ -64,11 +65,16 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     ),
     "channels": _schema(("channel_id", LONG), ("channel_group", STR), ("channel", STR)),
     "device_types": _schema(("device_type_id", LONG), ("device_type", STR)),
+    # the planned traffic of each variant, relative to the experiment's other variants
+    "variant_splits": _schema(("feature_value_id", LONG), ("traffic_weight", INT)),
 }
 
+# Read only by the jobs that ask for them, so that a data set can do without.
+OPTIONAL_TABLES = ("variant_splits",)
+
 # Fact tables grow with the data; dimensions have a fixed, small size.
 FACT_TABLES = ("assignments", "assignment_variants", "touches", "subsessions", "sessions", "page_views", "shoppers")
-DIMENSION_TABLES = ("variants", "experiments", "promos", "channels", "device_types")
+DIMENSION_TABLES = ("variants", "experiments", "promos", "channels", "device_types", "variant_splits")
 
 # One row per subsession exposed to an experiment.
 SUBSESSION_STAGE = _schema(
@@ -85,6 +91,18 @@ SUBSESSION_STAGE = _schema(
     ("se_exclusion_type", INT),
 )
 
+# The stage as it is stored to be merged with later rows: with the attributes that visitors are
+# attributed by, and the set of variants behind fv_count.
+STORED_STAGE = StructType(
+    [
+        *SUBSESSION_STAGE,
+        *_schema(
+            ("first_recorded", TS), ("first_touch", TS), ("partner_program_promo_id", LONG), ("is_new", BOOL), ("exclusion_type_id", INT),
+            ("variants", ArrayType(LONG)),
+        ),
+    ]
+)
+
 # One row per visitor attributed to their first subsession, before later-excluded
 # visitors are removed.
 VISITOR_STAGE = _schema(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exposure_engine.sources.schemas import DIMENSION_TABLES, SOURCE_SCHEMAS
+from exposure_engine.sources.schemas import DIMENSION_TABLES, OPTIONAL_TABLES, SOURCE_SCHEMAS
 
 # Largest dimension we are willing to ship to every executor. The dimensions have a
 # fixed size (hundreds of rows); anything beyond this joins by shuffle instead.
@@ -125,9 +125,9 @@ def load_sources(
     declared schemas.
 
     ``locations`` may point individual tables elsewhere. Only the requested tables are
-    opened. Their footer schemas are checked against the declarations unless verify is off.
+    opened; by default, all but the optional ones. Their footer schemas are checked against the declarations unless verify is off.
     """
-    names = tables or tuple(SOURCE_SCHEMAS)
+    names = tables or tuple(n for n in SOURCE_SCHEMAS if n not in OPTIONAL_TABLES)
     locations = locations or {}
     frames = {n: read_table(spark, locations.get(n, table_path(root, n)), n, verify=verify) for n in names}
     return Sources(frames)

@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.timecols import ntz, truncate_to_hour
-from exposure_engine.operators import exposures
-from exposure_engine.plans.visitor_table import published_rows, visitor_stage
-from exposure_engine.session import FileSystem
-from exposure_engine.sources.tables import Sources
-from exposure_engine.spec import ExperimentSpec
 from exposure_engine.streaming.logs import append_to_table, latest_rows, read_stream, run_to_end, upsert_by_batch
 
 
@@ -111,60 +106,3 @@ def dedup_stream(rows: DataFrame) -> DataFrame:
 def ingest_distinct(spark: SparkSession, folder: str, table: str, out: str, checkpoint: str, files_per_trigger: int | None = None):
     """Start appending the distinct rows of a streamed log to a table (returns the running query)."""
     return append_to_table(dedup_stream(read_stream(spark, folder, table, files_per_trigger)), out, checkpoint)
-
-
-# -- the subsession stage and the visitor table --------------------------------------
-
-STAGE_LOGS = ("assignments", "assignment_variants", "touches")
-
-
-class ExposureStream:
-    """Keeps an experiment's subsession stage and visitor table current from streamed logs.
-
-    The three streamed logs are landed, without repeats, in their own tables (one
-    exactly-once streaming query each). The stage and the published table are derived
-    from the landed logs and the standing tables by the batch job itself; because every
-    stage aggregate ignores repeats and arrival order, the result after all rows have
-    arrived equals the batch result, late touches included.
-    """
-
-    def __init__(self, spark: SparkSession, sources: Sources, spec: ExperimentSpec, folder: str) -> None:
-        self.spark, self.sources, self.spec = spark, sources, spec
-        self.folder = folder.rstrip("/")
-
-    def landed(self, table: str) -> str:
-        return f"{self.folder}/landed/{table}"
-
-    def ingest(self, inputs: dict[str, str], files_per_trigger: int | None = None) -> None:
-        """Land every file that has arrived in the input folders since the last call."""
-        queries = [
-            ingest_distinct(self.spark, inputs[t], t, self.landed(t), f"{self.folder}/checkpoints/{t}", files_per_trigger)
-            for t in STAGE_LOGS
-        ]
-        for q in queries:
-            run_to_end(q)
-
-    def current_sources(self) -> Sources:
-        src = self.sources
-        for t in STAGE_LOGS:
-            src = src.with_table(t, self.spark.read.schema(self.sources.tables[t].schema).parquet(self.landed(t)))
-        return src
-
-    def stage(self) -> DataFrame:
-        return exposures.stage_columns(exposures.subsession_stage(self.current_sources(), self.spec))
-
-    def published(self) -> DataFrame:
-        src = self.current_sources()
-        return published_rows(visitor_stage(exposures.subsession_stage(src, self.spec), src, self.spec), src)
-
-    def refresh(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a new version of a maintained table; readers switch to it whole."""
-        versions = sorted(int(p.split("=")[1]) for p in _list(self.spark, f"{self.folder}/{name}") if p.startswith("v="))
-        nxt = versions[-1] + 1 if versions else 1
-        path = f"{self.folder}/{name}/v={nxt}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-
-def _list(spark: SparkSession, folder: str) -> list[str]:
-    return FileSystem(spark).list_dirs(folder)
