@@ -65,10 +65,9 @@ def entry_status(visitors: DataFrame, sources: Sources) -> DataFrame:
     return v.withColumn("entry_status", status)
 
 
-def visitor_stage_columns(visitors: DataFrame, spec: ExperimentSpec, extra: list[str] = ()) -> DataFrame:
-    """The nineteen visitor-stage columns from an attributed visitor rollup (after any extra keys)."""
+def visitor_stage_columns(visitors: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """The nineteen visitor-stage columns from an attributed visitor rollup."""
     return visitors.select(
-        *extra,
         F.lit(VISITOR_TEST_TYPE).alias("test_type_id"),
         F.col("real_visitor_id").alias("visitor_id"),
         "shopper_key",
@@ -96,7 +95,7 @@ def not_excluded(visitor_stage: DataFrame) -> DataFrame:
     return visitor_stage.where(F.col("session_exclusion_type") == 0)
 
 
-def attach_names(visitor_stage: DataFrame, sources: Sources, extra: list[str] = ()) -> DataFrame:
+def attach_names(visitor_stage: DataFrame, sources: Sources) -> DataFrame:
     """Published rows: not-excluded visitors with experiment, variant and device names.
 
     A missing experiment or variant row drops the visitor; an unknown device keeps it.
@@ -117,4 +116,4 @@ def attach_names(visitor_stage: DataFrame, sources: Sources, extra: list[str] =
     v = not_excluded(visitor_stage).join(experiments, "test_id").join(variants, "test_sub_id")
     v = v.join(devices, "initial_device_type_id", "left")
     v = v.withColumn("exposed_to_test", F.lit(1)).withColumnRenamed("is_filtered_out", "is_hopper")
-    return v.select(*extra, *VISITOR_TABLE.fieldNames())
+    return v.select(*VISITOR_TABLE.fieldNames())

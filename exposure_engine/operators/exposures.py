@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.labels import alt_control_flag, control_flag, exclusion_flag, non_permanent
-from exposure_engine.functions.timecols import date_lit, ntz, round_to_minute
+from exposure_engine.functions.timecols import ntz, round_to_minute
 from exposure_engine.sources.schemas import SUBSESSION_STAGE
 from exposure_engine.sources.tables import Sources, conform
 from exposure_engine.spec import ExperimentSpec
@@ -46,11 +46,6 @@ def experiment_keys(spec: ExperimentSpec) -> list[str]:
     return [] if spec.feature_id is not None else ["feature_id"]
 
 
-def stage_keys(spec: ExperimentSpec, end_dates: tuple | None = None) -> list[str]:
-    """Keys that separate independent results: the experiment (when several) and the window end."""
-    return experiment_keys(spec) + (["end_date"] if end_dates is not None else [])
-
-
 def is_counted(spec: ExperimentSpec, after: dt.datetime | None = None) -> Column:
     """Whether an assignment is visitor-targeted, subsession-tracked, non-permanent and recorded in the window.
 
@@ -91,18 +86,14 @@ def experiment_variants(variants: DataFrame, feature_id: int | None) -> DataFram
 def assigned_variants(sources: Sources, feature_id: int | None) -> DataFrame:
     """Distinct (tracking record, variant) pairs of the experiment, with the variant's flags.
 
-    Repeated variant rows of one tracking record are folded into a set per record before
-    the record's assignments meet them (partially aggregated, so a record holding a large
-    share of the log collapses map-side); the join then emits at most one row per
-    assignment and distinct variant, never assignment copies times variant copies. The
-    set is bounded by the number of variants. Exploding it keeps the partitioning by
-    treatment_tracking_id, which the join with the assignments reuses.
+    Repeated rows are dropped before the record's assignments meet them, already in the tasks
+    that read them, so a record holding a large share of the log shuffles one row per task. The
+    join then emits at most one row per assignment and distinct variant, never assignment copies
+    times variant copies.
     """
     v = sources.as_broadcast("variants", experiment_variants(sources.variants, feature_id))
-    cols = ["feature_value_id", "feature_id", "fv_is_control", "fv_is_alt_control"]
     pairs = sources.assignment_variants.select("treatment_tracking_id", "feature_value_id").join(v, "feature_value_id")
-    sets = pairs.groupBy("treatment_tracking_id").agg(F.collect_set(F.struct(*cols)).alias("vs"))
-    return sets.select("treatment_tracking_id", F.explode("vs").alias("v")).select("treatment_tracking_id", *[F.col(f"v.{c}").alias(c) for c in cols])
+    return pairs.distinct()
 
 
 def first_touches(touches: DataFrame, feature_id: int | None, keys: list[str]) -> DataFrame:
@@ -141,39 +132,17 @@ def identified_sessions(sessions: DataFrame, clean_only: bool = False) -> DataFr
     return s
 
 
-def by_end_date(combos: DataFrame, first_end: dt.date, last_end: dt.date) -> DataFrame:
-    """Repeat each combination under every window end date E in [first_end, last_end] whose
-    window (ending at E 00:00:00, inclusive) contains its recorded_date.
-
-    The fan-out is bounded by the number of end dates, a parameter; grouping by
-    end_date then computes every window's stage in one pass.
-    """
-    day = F.to_date("recorded_date")
-    earliest = F.when(F.col("recorded_date") == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
-    # recorded_date never exceeds last_end's midnight, so the sequence is never empty
-    lo = F.greatest(earliest, date_lit(first_end))
-    return combos.withColumn("end_date", F.explode(F.sequence(lo, date_lit(last_end))))
-
-
-def subsession_stage(
-    sources: Sources, spec: ExperimentSpec, end_dates: tuple[dt.date, dt.date] | None = None
-) -> DataFrame:
+def subsession_stage(sources: Sources, spec: ExperimentSpec) -> DataFrame:
     """One row per exposed subsession, with the declared stage columns plus the carried ones.
 
     Every aggregate is a min, max or distinct count, so repeated input rows change nothing.
     Each max is independent: a subsession holding control 10 and treatment 11 gets
     variant 11 and the control flag, and counts two variants.
-
-    With end_dates (first, last), the stage of every window from spec.start_date to each
-    end date in that range is computed at once, keyed by an extra end_date column.
     """
-    keys = stage_keys(spec, end_dates)
+    keys = experiment_keys(spec)
     exposure_time = "first_touch" if spec.touched else "recorded_date"
     feature = [] if "feature_id" in keys else [F.max("feature_id").alias("feature_id")]
-    combos = combinations(sources, spec)
-    if end_dates is not None:
-        combos = by_end_date(combos, *end_dates)
-    per_subsession = combos.groupBy(*keys, "subsession_id").agg(
+    per_subsession = combinations(sources, spec).groupBy(*keys, "subsession_id").agg(
         F.max("feature_value_id").alias("feature_value_id"),
         *feature,
         F.max("fv_is_control").alias("fv_is_control"),

@@ -181,9 +181,3 @@ def variant_daily_assignments(assigned_stage: DataFrame) -> DataFrame:
     return assigned_stage.groupBy("feature_value_id", F.to_date("fv_date").alias("assign_date")).agg(
         F.count(F.lit(1)).alias("subsessions"), F.count_if(F.col("fv_count") > 1).alias("multi_variant")
     )
-
-
-def cumulative_counts(published_by_end: DataFrame) -> DataFrame:
-    return published_by_end.groupBy("end_date", "control_test").agg(
-        F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("is_hopper") > 0).alias("hoppers")
-    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_engine.operators import balance, exposures, outcomes, pages, reports, spells
+from exposure_engine.operators.end_dates import published_by_end_date
 from exposure_engine.plans.standard import (
     CHECKOUT_PAGES,
     STANDARD,
@@ -19,7 +20,7 @@ from exposure_engine.plans.standard import (
     WINDOW_START,
     sources,
 )
-from exposure_engine.plans.visitor_table import build_stages, visitor_table, visitor_tables_by_end_date
+from exposure_engine.plans.visitor_table import build_stages, visitor_table
 from exposure_engine.sources.tables import Sources, load_sources
 
 
@@ -123,7 +124,7 @@ def variant_daily_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_end_date_counts(spark: SparkSession, root: str) -> DataFrame:
     """Published visitors and hoppers per arm for every window end date from the start date on."""
-    return reports.cumulative_counts(visitor_tables_by_end_date(sources(spark, root), STANDARD, WINDOW_START))
+    return published_by_end_date(sources(spark, root), STANDARD, WINDOW_START)
 
 
 def stage_funnel_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Invariants of the exposure job: keys, repeats, modes, partitioning."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from exposure_engine.operators import exposures
+from exposure_engine.operators.end_dates import published_by_end_date
 from exposure_engine.plans import standard
 from exposure_engine.plans.visitor_table import build_stages, visitor_table
 from exposure_engine.sources.tables import load_sources
@@ -51,17 +54,16 @@ def test_each_experiment_equals_its_own_run(spark):
         assert rows_of(together.where(F.col("test_id") == fid)) == rows_of(alone)
 
 
-def test_cumulative_windows_match_separate_runs(spark):
-    import datetime as dt
-
-    from exposure_engine.plans.visitor_table import visitor_tables_by_end_date
-
-    src = load_sources(spark, data_dir("sf0.001"))
-    spec = standard.STANDARD.replace(end_date=dt.date(2025, 3, 20))
-    by_end = visitor_tables_by_end_date(src, spec, dt.date(2025, 3, 14))
-    for end in (dt.date(2025, 3, 14), dt.date(2025, 3, 17), dt.date(2025, 3, 20)):
-        alone = visitor_table(src, spec.replace(end_date=end))
-        assert rows_of(by_end.where(F.col("end_date") == end).drop("end_date")) == rows_of(alone)
+def test_counts_by_end_date_match_separate_runs(spark):
+    src = load_sources(spark, data_dir("sf0.01"))
+    spec = standard.STANDARD.replace(end_date=dt.date(2025, 3, 31))
+    by_end = published_by_end_date(src, spec, dt.date(2025, 3, 10)).collect()
+    assert {r.end_date for r in by_end} == {dt.date(2025, 3, day) for day in range(10, 32)}
+    for day in (10, 11, 17, 31):
+        end = dt.date(2025, 3, day)
+        alone = visitor_table(src, spec.replace(end_date=end)).groupBy("control_test")
+        alone = alone.agg(F.count("*").alias("visitors"), F.count_if(F.col("is_hopper") > 0).alias("hoppers"))
+        assert sorted((r.control_test, r.visitors, r.hoppers) for r in by_end if r.end_date == end) == rows_of(alone)
 
 
 def test_hot_tracking_record_joins_once_per_distinct_variant(spark):
