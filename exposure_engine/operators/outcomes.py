@@ -30,28 +30,50 @@ def views_per_minute(page_views: DataFrame, sessions: DataFrame, goal_pages: tup
     return by_session.join(known, "session_id").groupBy("visitor_id", "at").agg(F.sum("views").alias("views"), F.sum("goals").alias("goals"))
 
 
-def with_outcomes(published: DataFrame, minutes: DataFrame, period: dt.timedelta) -> DataFrame:
-    """Published rows with `views` and `goals`, counted from touch_date (inclusive) to `period` later (exclusive)."""
-    row = F.struct(*published.columns).alias("row")
-    end = F.col("touch_date") + F.make_dt_interval(secs=F.lit(period.total_seconds()))
-    ends = published.select(
-        "visitor_id", row, F.explode(F.array(F.struct(F.col("touch_date").alias("at"), F.lit(-1).alias("sign")), F.struct(end.alias("at"), F.lit(1).alias("sign")))).alias("end")
-    ).select("visitor_id", "row", "end.*")
+def _visitors_timeline(published: DataFrame, minutes: DataFrame, marks: Column) -> DataFrame:
+    """Published rows, as `row`, at each of their marks (an array of structs with a time `at`), among
+    the minutes of their visitors."""
+    marked = published.select("visitor_id", F.struct(*published.columns).alias("row"), F.inline(marks))
     seen = minutes.join(published.select("visitor_id").distinct(), "visitor_id", "left_semi")
-    before = Window.partitionBy("visitor_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # an end counts the minutes before it, so its own minute is taken off the total up to it
+    return marked.unionByName(seen, allowMissingColumns=True)
+
+
+def _after(days: dt.timedelta) -> Column:
+    return F.col("touch_date") + F.make_dt_interval(secs=F.lit(days.total_seconds()))
+
+
+def counted_between(published: DataFrame, minutes: DataFrame, *bounds: dt.timedelta) -> DataFrame:
+    """Published rows with arrays `views` and `goals`: one entry per period between two bounds, given
+    from touch_date on. A period includes its first moment but not its last."""
+    marks = F.array(*[F.struct(_after(b).alias("at"), F.lit(i).alias("mark")) for i, b in enumerate(bounds)])
+    # a mark counts the minutes before it, so its own minute is taken off the total up to it
+    until = Window.partitionBy("visitor_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     own = Window.partitionBy("visitor_id", "at")
-    timeline = ends.unionByName(seen, allowMissingColumns=True)
+    earlier = {c: F.coalesce(F.sum(c).over(until), F.lit(0)) - F.coalesce(F.sum(c).over(own), F.lit(0)) for c in ("views", "goals")}
+    totals = _visitors_timeline(published, minutes, marks).select("row", "mark", *[e.alias(c) for c, e in earlier.items()])
+
+    def period(c: str, i: int) -> Column:
+        return F.sum(F.when(F.col("mark") == i + 1, F.col(c)).when(F.col("mark") == i, -F.col(c)).otherwise(0))
+
+    periods = {c: F.array(*[period(c, i) for i in range(len(bounds) - 1)]).alias(c) for c in earlier}
+    return totals.where(F.col("row").isNotNull()).groupBy("row").agg(*periods.values()).select("row.*", "views", "goals")
+
+
+def with_outcomes(published: DataFrame, minutes: DataFrame, period: dt.timedelta) -> DataFrame:
+    """Published rows with `views` and `goals`, counted from touch_date (inclusive) to `period` later (exclusive)."""
+    counted = counted_between(published, minutes, dt.timedelta(0), period)
+    return counted.withColumns({c: F.col(c)[0] for c in ("views", "goals")})
 
-    def earlier(c: str) -> Column:
-        return F.coalesce(F.sum(c).over(before), F.lit(0)) - F.coalesce(F.sum(c).over(own), F.lit(0))
 
-    counted = timeline.select("row", "sign", earlier("views").alias("views"), earlier("goals").alias("goals")).where(F.col("row").isNotNull())
-    totals = counted.groupBy("row").agg(F.sum(F.col("sign") * F.col("views")).alias("views"), F.sum(F.col("sign") * F.col("goals")).alias("goals"))
-    return totals.select("row.*", "views", "goals")
+def with_first_goal(published: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Published rows with `first_goal`, the minute of the first goal page viewed at or after touch_date."""
+    goals = minutes.where(F.col("goals") > 0).select("visitor_id", "at", F.col("at").alias("goal"))
+    later = Window.partitionBy("visitor_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    timeline = _visitors_timeline(published, goals, F.array(F.struct(F.col("touch_date").alias("at"))))
+    return timeline.withColumn("first_goal", F.min("goal").over(later)).where(F.col("row").isNotNull()).select("row.*", "first_goal")
 
 
-def _moments(value: str) -> list[Column]:
+def moments(value: str) -> list[Column]:
     """Number, sum and sum of squares of whole numbers: exact, and they add up over groups."""
     x = F.col(value).cast("decimal(19,0)")
     return [F.count("*").alias("n"), F.sum(x).alias("total"), F.sum(x * x).alias("squares")]
@@ -75,7 +97,7 @@ def readout(outcomes: DataFrame) -> DataFrame:
         "test_id", "test_sub_id", "control_test",
         F.explode(F.create_map(F.lit("checkout"), (F.col("goals") > 0).cast("long"), F.lit("page_views"), F.col("views"))).alias("metric", "x"),
     )
-    arms = metrics.groupBy("test_id", "test_sub_id", "metric", "control_test").agg(*_moments("x"))
+    arms = metrics.groupBy("test_id", "test_sub_id", "metric", "control_test").agg(*moments("x"))
     control = arms.where(F.col("control_test") == CONTROL).groupBy("test_id", "metric").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
     control = control.select("test_id", "metric", _mean().alias("control_mean"), (_variance() / F.col("n")).alias("control_error"))
     both = arms.withColumns({"mean": _mean(), "variance": _variance()}).join(control, ["test_id", "metric"], "left")

@@ -1,8 +1,8 @@
-"""Visitor profiles computed from the session log alone."""
+"""Profiles of visitors and sessions, computed from the session and page logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.labels import MOBILE_DEVICE, TABLET_DEVICE, default_device, device_usage, uses_device
@@ -35,3 +35,25 @@ def visitor_device_profile(sources: Sources) -> DataFrame:
         .join(names, "initial_device_type_id", "left")
         .select("real_visitor_id", "session_count", "used_device_type", "initial_device_type_id", "initial_device_type")
     )
+
+
+def session_timeline(sessions: DataFrame, page_views: DataFrame) -> DataFrame:
+    """Per session with page views: when it began and ended, its first and last page, and which
+    visit of its visitor it was. Sessions of unidentified visitors have no visit number."""
+    seen = F.struct("time_stamp", "navigation_id")
+    spans = page_views.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min("time_stamp").alias("started"),
+        F.max("time_stamp").alias("ended"),
+        F.min_by("page_spot_id", seen).alias("entry_page"),
+        F.max_by("page_spot_id", seen).alias("exit_page"),
+        F.count_distinct("navigation_id").alias("views"),
+    )
+    visits = sessions.select("session_id", "real_visitor_id").join(spans, "session_id")
+    known = F.coalesce(F.col("real_visitor_id") != 0, F.lit(False))
+    # unidentified sessions, the hot key, are dealt by their own id and numbered for nothing
+    visitor = Window.partitionBy(F.when(known, F.col("real_visitor_id")).otherwise(-F.col("session_id")), known).orderBy("started", "session_id")
+    return visits.select(
+        "session_id", "real_visitor_id", *spans.columns[1:],
+        F.when(known, F.row_number().over(visitor).cast("long")).alias("visit_number"),
+        F.when(known, F.lag("session_id").over(visitor)).alias("previous_session_id"),
+    )

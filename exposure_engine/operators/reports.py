@@ -128,6 +128,22 @@ def publication_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def visitor_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: visitors of an experiment's later result, and how many were added, removed or have
+    any column changed since the earlier one."""
+
+    def side(published: DataFrame, name: str) -> DataFrame:
+        return published.select("visitor_id", F.struct(*published.columns).alias(name))
+
+    both = side(before, "b").join(side(after, "a"), "visitor_id", "full_outer")
+    return both.agg(
+        F.count("a").alias("visitors"),
+        F.count_if(F.col("b").isNull()).alias("added"),
+        F.count_if(F.col("a").isNull()).alias("removed"),
+        F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull() & ~F.col("a").eqNullSafe(F.col("b"))).alias("changed"),
+    )
+
+
 def experiments_per_visitor_histogram(published: DataFrame) -> DataFrame:
     per_visitor = published.groupBy("visitor_id").agg(F.count_distinct("test_id").alias("experiment_count"))
     return per_visitor.groupBy("experiment_count").agg(F.count(F.lit(1)).alias("visitors"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.operators import balance, exposures, outcomes, pages, reports, spells
+from exposure_engine.operators import balance, effects, exposures, outcomes, pages, reports, spells
 from exposure_engine.operators.end_dates import published_by_end_date
 from exposure_engine.plans.standard import (
     CHECKOUT_PAGES,
@@ -149,11 +149,22 @@ def stage_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
 OUTCOME_PERIOD = dt.timedelta(days=7)
 
 
+LOG_END = dt.datetime(2025, 5, 1)
+
+
+def _steady(src: Sources) -> DataFrame:
+    """Visitors of every experiment who met one variant throughout."""
+    return _all(src).where(F.col("is_hopper") == 0)
+
+
+def _minutes(src: Sources) -> DataFrame:
+    return outcomes.views_per_minute(src.page_views, src.sessions, CHECKOUT_PAGES)
+
+
 def _outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Visitors of every experiment who met one variant throughout, with their views and checkouts after exposure."""
+    """Steady visitors with their views and checkouts after exposure."""
     src = sources(spark, root)
-    steady = _all(src).where(F.col("is_hopper") == 0)
-    return outcomes.with_outcomes(steady, outcomes.views_per_minute(src.page_views, src.sessions, CHECKOUT_PAGES), OUTCOME_PERIOD)
+    return outcomes.with_outcomes(_steady(src), _minutes(src), OUTCOME_PERIOD)
 
 
 def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
@@ -181,3 +192,26 @@ def arm_balance_check(spark: SparkSession, root: str) -> DataFrame:
     splits = load_sources(spark, root, tables=("variant_splits",)).variant_splits
     src = sources(spark, root)
     return balance.arm_balance(visitor_table(src, STANDARD_ASSIGNED.replace(feature_id=None)), src.variants, splits)
+
+
+def adjusted_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Page views per variant against control, cleared of what views before exposure foretell."""
+    src = sources(spark, root)
+    return effects.adjusted_readout(outcomes.counted_between(_steady(src), _minutes(src), -OUTCOME_PERIOD, dt.timedelta(0), OUTCOME_PERIOD))
+
+
+def running_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout rate per variant against control for every day, with p-values that allow looking daily."""
+    return effects.running_readout(_outcomes(spark, root), OUTCOME_PERIOD, LOG_END.date() - dt.timedelta(days=1))
+
+
+def time_to_checkout(spark: SparkSession, root: str) -> DataFrame:
+    """How soon after exposure visitors reach checkout, per variant and day."""
+    src = sources(spark, root)
+    return effects.time_to_goal(outcomes.with_first_goal(_steady(src), _minutes(src)), LOG_END)
+
+
+def page_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages each variant's visitors see more or less often than control's."""
+    src = sources(spark, root)
+    return effects.page_effects(_steady(src), src.page_views, src.sessions, OUTCOME_PERIOD)

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.timecols import epoch_seconds
-from exposure_engine.operators import distributions, exposures, identity, incremental, quality
-from exposure_engine.plans.standard import CHECKOUT_PAGES, STANDARD, WINDOW_END, WINDOW_START, sources
+from exposure_engine.operators import distributions, erasure, exposures, identity, incremental, profiles, quality, reports
+from exposure_engine.plans import job
+from exposure_engine.plans.standard import CHECKOUT_PAGES, MAIN_EXPERIMENT, STANDARD, WINDOW_END, WINDOW_START, sources
 from exposure_engine.plans.visitor_table import visitor_table
-from exposure_engine.session import new_run_folder
+from exposure_engine.session import FileSystem, new_run_folder
+from exposure_engine.sources.audit import next_run_id
 from exposure_engine.sources.bucketed import BucketedTable
+from exposure_engine.sources.published import publish_experiments, publish_visitors, read_published, return_to_version, stored_versions
 from exposure_engine.sources.schemas import STORED_STAGE
 from exposure_engine.sources.tables import load_sources
 
@@ -107,6 +110,67 @@ def person_arm_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return identity.person_arm_conflicts(visitor_table(src, STANDARD), comps)
 
 
+# Accounts whose owners asked to be forgotten; stands in for a list of requests.
+ERASURE_REQUESTS = "shopper_key % 50 = 0"
+
+
+def erase_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven logs without the rows about persons who asked to be forgotten, remove the
+    persons from every published table, and report the rows of each log."""
+    src = sources(spark, root)
+    folder = new_run_folder(spark, "erase_persons")
+    requested = F.expr(ERASURE_REQUESTS)
+    components = identity.visitor_components(spark, src.shoppers, f"{folder}/components")
+    visitors = _written(spark, erasure.persons_behind(src.shoppers, components, requested), f"{folder}/erased_visitors")
+
+    results, audit = f"{folder}/published", f"{folder}/audit"
+    ids = job.run_all_experiments(spark, src, STANDARD, results, audit, f"{folder}/scratch")
+    left = read_published(spark, results).join(visitors, "visitor_id", "left_anti")
+    publish_experiments(spark, left, results, ids, next_run_id(spark, audit), keep=1)  # earlier versions hold the persons too
+
+    counts = []
+    for log, marked in erasure.marked_logs(src, visitors, requested).items():
+        stored = _written(spark, marked, f"{folder}/marked/{log}")
+        _written(spark, stored.where(~F.col(erasure.ERASED)).drop(erasure.ERASED), f"{folder}/logs/{log}.parquet")
+        rows, erased = stored.agg(F.count("*"), F.count_if(erasure.ERASED)).first()
+        counts.append((log, rows, erased, rows - erased))
+    for scratch in ("marked", "components", "erased_visitors"):  # they say who was erased
+        FileSystem(spark).delete_own(f"{folder}/{scratch}")
+    return spark.createDataFrame(counts, "table_name string, row_count long, erased long, kept long")
+
+
+# -- publishing by versions ------------------------------------------------------------
+
+WEEKLY_ENDS = tuple(WINDOW_END - dt.timedelta(weeks=w) for w in range(5, -1, -1))
+
+
+def publish_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the main experiment week by week, then return readers to the week before the last.
+
+    One row per version ever published, with what it changed; only the newest versions are stored.
+    """
+    src, results = sources(spark, root), f"{new_run_folder(spark, 'publish_rollback')}/published"
+    log = []
+    for version, end in enumerate(WEEKLY_ENDS, 1):
+        publish_visitors(spark, visitor_table(src, STANDARD.replace(end_date=end)), results, MAIN_EXPERIMENT, run_id=version)
+        now = read_published(spark, results, MAIN_EXPERIMENT)
+        before = read_published(spark, results, MAIN_EXPERIMENT, version - 1) if version > 1 else now.limit(0)
+        log.append((version, end, *reports.visitor_changes(before, now).first()))
+    return_to_version(spark, results, MAIN_EXPERIMENT, len(WEEKLY_ENDS) - 1)
+    stored, current = stored_versions(spark, results, MAIN_EXPERIMENT)
+    columns = "version int, end_date date, visitors long, added long, removed long, changed long, stored boolean, current boolean"
+    return spark.createDataFrame([(*row, row[0] in stored, row[0] == current) for row in log], columns)
+
+
+# -- sessions --------------------------------------------------------------------------
+
+
+def session_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each session began and ended, its first and last page, and which visit it was."""
+    src = load_sources(spark, root, tables=("sessions", "page_views"))
+    return profiles.session_timeline(src.sessions, src.page_views)
+
+
 # -- distributions -------------------------------------------------------------------
 
 
