@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.timecols import epoch_seconds
-from exposure_engine.operators import distributions, erasure, exposures, identity, incremental, profiles, quality, reports
+from exposure_engine.operators import distributions, erasure, exposures, identity, incremental, profiles, quality, reports, traffic
 from exposure_engine.plans import job
 from exposure_engine.plans.standard import CHECKOUT_PAGES, MAIN_EXPERIMENT, STANDARD, WINDOW_END, WINDOW_START, sources
 from exposure_engine.plans.visitor_table import visitor_table
@@ -171,6 +171,11 @@ def session_timeline(spark: SparkSession, root: str) -> DataFrame:
     return profiles.session_timeline(src.sessions, src.page_views)
 
 
+def invalid_traffic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each session is invalid traffic, those of unknown status included."""
+    return traffic.invalid_traffic_scores(load_sources(spark, root, tables=("sessions",)).sessions)
+
+
 # -- distributions -------------------------------------------------------------------
 
 

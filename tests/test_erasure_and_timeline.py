@@ -1,11 +1,12 @@
 """Erasing persons and the order of visits, on rows worked out by hand."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from exposure_engine.operators import erasure, profiles, reports
+from exposure_engine.operators import erasure, profiles, reports, traffic
 from exposure_engine.sources.schemas import SOURCE_SCHEMAS
 from exposure_engine.sources.tables import Sources
 
@@ -58,3 +59,25 @@ def test_changes_between_two_results(spark):
     before, after = (spark.createDataFrame(rows, "visitor_id long, arm string") for rows in ([(1, "C"), (2, None), (3, "T")], [(1, "T"), (2, None), (4, "C"), (5, "C")]))
     assert rows_of(reports.visitor_changes(before, after)) == [(4, 2, 1, 1)]
     assert rows_of(reports.visitor_changes(before, after.limit(0))) == [(0, 0, 3, 0)]
+
+
+def test_invalid_traffic_is_told_by_the_visitor(spark):
+    r = random.Random(5)
+    # 300 people with few sessions, 5% of them invalid; 4 bots with 80%; unidentified and unjudged sessions
+    visitors = [v for v in range(1, 301) for _ in range(r.randrange(1, 6))] + [v for v in range(1001, 1005) for _ in range(150)] + [0, None] * 100
+    rows = [(i, v, 1, int(r.random() < (0.8 if (v or 0) > 1000 else 0.05)), True) for i, v in enumerate(visitors)]
+    rows += [(5000, 1001, 1, None, True), (5001, 1, 1, -1, True), (5002, 9999, 1, 0, True)]
+    got = {x.session_id: x for x in traffic.invalid_traffic_scores(spark.createDataFrame(rows, SOURCE_SCHEMAS["sessions"])).collect()}
+    assert len(got) == len(rows) and all(0 <= x.score <= 1 for x in got.values())
+    assert got[5000].known_invalid is None and got[5000].score > 0.6 and got[5001].known_invalid is None and got[5001].score < 0.2
+    known = [x for x in got.values() if x.known_invalid is not None]
+    bad, good = ([x.score for x in known if x.known_invalid is flag] for flag in (True, False))
+    assert sum((b > g) + (b == g) / 2 for b in bad for g in good) / len(bad) / len(good) > 0.8
+    assert abs(sum(x.score for x in known) / len(known) - len(bad) / len(known)) < 0.03
+
+
+def test_a_session_is_scored_without_its_own_label(spark):
+    rows = [(i, 1, 1, i % 2, True) for i in range(30)]
+    flipped = [(i, v, d, 1 - x if i == 7 else x, n) for i, v, d, x, n in rows]
+    a, b = ({x.session_id: x.score for x in traffic.invalid_traffic_scores(spark.createDataFrame(r, SOURCE_SCHEMAS["sessions"])).collect()} for r in (rows, flipped))
+    assert a[7] == b[7] and a != b
