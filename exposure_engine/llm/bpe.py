@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from exposure_engine.llm.pieces import PieceEncoder, packed
 
 MOST_PAIRS = 500_000
+MOST_WORDS = 400_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -146,6 +147,7 @@ class BytePairCodec:
         self._spelled = np.frombuffer(b"".join(tokens), np.uint8)
         self._lengths = np.array([len(t) for t in tokens])
         self._starts = np.cumsum(self._lengths) - self._lengths
+        self._ids: dict[str, bytes] = {}  # of words met lately; pieces differ in punctuation, but share words
         self._pieces = PieceEncoder(self._encode_pieces)
 
     def _cut_words(self, texts: list[str], spaced: bool) -> list[list[str | int]]:
@@ -167,7 +169,12 @@ class BytePairCodec:
 
     def _encode_pieces(self, texts: list[str], spaced: bool) -> list[bytes]:
         cut = self._cut_words(texts, spaced)
-        ids = self._trie.encode_all(list({w for words in cut for w in words if isinstance(w, str)}))
+        words = {w for words in cut for w in words if isinstance(w, str)}
+        new = words - self._ids.keys()
+        if len(self._ids) + len(new) > MOST_WORDS:
+            self._ids = {w: self._ids[w] for w in words - new}
+        self._ids.update(self._trie.encode_all(list(new)))
+        ids = self._ids
         return [b"".join([ids[w] if isinstance(w, str) else packed([w]) for w in words]) for words in cut]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -178,6 +185,7 @@ class BytePairCodec:
         """Free what encoding has remembered."""
         self._pieces.forget()
         self._trie.forget()
+        self._ids = {}
 
     def decode(self, ids: bytes) -> str:
         i = np.minimum(np.frombuffer(ids, "<u4"), len(self._starts) - 1)
@@ -238,16 +246,19 @@ def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 21) -> Iterator[
 
 
 def encoding_digests(documents: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: key, n_tokens, and SHA-256 of its packed ids and of the text they decode to."""
-    encoded = encode_texts(documents.select(key, text), definition, text)
+    """Per document: key, n_tokens, and SHA-256 of its packed ids and of the text they decode to.
+
+    Tasks of one worker process share what they remember of words, which is bounded.
+    """
     file = sent_file(documents, definition)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(file)
         for b in batches:
-            ids = b.column(1).to_pylist()
-            digests = [hashlib.sha256(i).hexdigest() for i in ids], [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
-            yield pa.record_batch([b.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), *map(pa.array, digests)], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+            for part in slices(b, 1):
+                ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
+                digests = [hashlib.sha256(i).hexdigest() for i in ids], [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
+                yield pa.record_batch([part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), *map(pa.array, digests)], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    schema = encoded.select(key, F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
-    return encoded.mapInArrow(of_task, schema)
+    schema = documents.select(key, F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
+    return documents.select(key, text).mapInArrow(of_task, schema)

@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exposure_engine.session import new_run_folder
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files are removed as soon as a query ends. Python tasks get few rows at once, because
+# both they and Spark hold a whole batch of texts.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files of the queries run inside are removed as soon as each query ends."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """The settings under which tables are stored."""
+    before = {name: spark.conf.get(name, None) for name in _WHILE_STORING}
+    for name, value in _WHILE_STORING.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
@@ -30,7 +37,7 @@ def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_folder(spark, label)
-    with _shuffles_freed(spark):
+    with _storing(spark):
         df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -43,7 +50,7 @@ class StoredParts:
         spark.createDataFrame([], schema).write.parquet(self._path)
 
     def add(self, rows: DataFrame) -> None:
-        with _shuffles_freed(self._spark):
+        with _storing(self._spark):
             rows.write.mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:
