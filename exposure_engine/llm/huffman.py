@@ -1,7 +1,8 @@
 """Token ids of a corpus in a compact binary form: canonical Huffman codes in checkpointed blocks.
 
-One code table serves the whole corpus. It follows from global id counts, no code is longer
-than LONGEST bits, and code lengths alone define it. A block holds the ids of consecutive
+One code table serves the whole corpus. It follows from global id counts, and code lengths alone
+define it. No code is longer than LONGEST bits, or than what numbering all used ids
+takes, if that is more. A block holds the ids of consecutive
 documents as one bit stream, with the bit offset of every STRIDE-th id. Blocks decode without
 each other, and the stretches between a block's checkpoints decode side by side by table.
 
@@ -32,13 +33,15 @@ from exposure_engine.llm.pieces import PieceEncoder, packed
 from exposure_engine.llm.staging import stored
 
 LONGEST = 16
+MOST_BITS = 25  # what a 32-bit window holds from any bit of its first byte on
 STRIDE = 128
 BLOCK_IDS = 1 << 20
 BLOCK = "first long, keys array<long>, counts array<long>, bits binary, offsets binary"
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
-    """Length of each id's code, 0 for ids that don't occur; the best ones up to `longest` bits.
+    """Length of each id's code, 0 for ids that don't occur; the best ones up to `longest` bits,
+    or as many as so many ids need.
 
     Package-merge: in each of `longest` rounds, pairs of the cheapest packages join the ids
     again; an id's length is how often it is in the first 2n - 2 packages of the last round.
@@ -48,6 +51,9 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     if len(used) < 2:
         lengths[used] = 1
         return lengths
+    longest = max(longest, len(used).bit_length())
+    if longest > MOST_BITS:
+        raise ValueError(f"{len(used)} different ids need codes of more than {MOST_BITS} bits")
     order = used[np.argsort(counts[used], kind="stable")]
     own = [(int(counts[i]), n) for n, i in enumerate(order)]  # n < 0 marks a package
     levels, packages = [], []
@@ -72,11 +78,13 @@ class Codec:
         self.lengths = lengths.astype(np.uint64)
         ids = np.lexsort((np.arange(len(lengths)), lengths))
         ids = ids[lengths[ids] > 0]
-        spans = np.uint64(1) << (np.uint64(LONGEST) - self.lengths[ids])  # table entries that start with each code
+        self._longest = int(lengths.max(initial=1))
+        spans = np.uint64(1) << (np.uint64(self._longest) - self.lengths[ids])  # table entries that start with each code
         starts = np.cumsum(spans) - spans
         self.codes = np.zeros(len(lengths), np.uint64)
-        self.codes[ids] = starts >> (np.uint64(LONGEST) - self.lengths[ids])
-        self._symbols = np.resize(np.repeat(ids, spans.astype(np.int64)), 1 << LONGEST).astype(np.uint32) if len(ids) else np.zeros(1 << LONGEST, np.uint32)
+        self.codes[ids] = starts >> (np.uint64(self._longest) - self.lengths[ids])
+        entries = 1 << self._longest
+        self._symbols = np.resize(np.repeat(ids, spans.astype(np.int64)), entries).astype(np.uint32) if len(ids) else np.zeros(entries, np.uint32)
         self._widths = lengths[self._symbols].astype(np.int64)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
@@ -98,12 +106,12 @@ class Codec:
     def decode(self, bits: bytes, offsets: bytes, n: int) -> np.ndarray:
         """The n ids of a block."""
         stream = np.frombuffer(bits + b"\0" * 8, np.uint8).astype(np.uint32)
-        windows = (stream[:-3] << 16) | (stream[1:-2] << 8) | stream[2:-1]  # 24 bits from every byte on
+        windows = (stream[:-3] << 24) | (stream[1:-2] << 16) | (stream[2:-1] << 8) | stream[3:]  # 32 bits from every byte on
         at = np.frombuffer(offsets, "<u4").astype(np.int64)
         out = np.empty((STRIDE, len(at)), np.uint32)
         for i in range(STRIDE):
             at = np.minimum(at, 8 * (len(windows) - 1))  # the last stretch may be short
-            entry = (windows[at >> 3] >> (24 - LONGEST - (at & 7)).astype(np.uint32)) & ((1 << LONGEST) - 1)
+            entry = (windows[at >> 3] >> (32 - self._longest - (at & 7)).astype(np.uint32)) & ((1 << self._longest) - 1)
             out[i] = self._symbols[entry]
             at = at + self._widths[entry]
         return out.T.reshape(-1)[:n]
@@ -149,7 +157,7 @@ def id_counts(ordered: DataFrame, vocabulary: int) -> np.ndarray:
 
 
 def write_files(ordered: DataFrame, lengths: np.ndarray, path: str) -> None:
-    """Write blocks of documents (see `ordered_ids`) to `path`."""
+    """Write blocks of documents (see `ordered_ids`) to `path`, by ascending key within and across files."""
     sent = ordered.sparkSession.sparkContext.broadcast(lengths)  # a byte per vocabulary entry
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +180,9 @@ def write_files(ordered: DataFrame, lengths: np.ndarray, path: str) -> None:
         if held:
             yield block()
 
-    ordered.mapInArrow(of_task, BLOCK).write.option("compression", "none").parquet(path)
+    # stored tables are read back largest file first, so the order is made anew
+    in_order = ordered.repartitionByRange("first").sortWithinPartitions("first", "key")
+    in_order.mapInArrow(of_task, BLOCK).write.option("compression", "none").parquet(path)
 
 
 def read_files(blocks: DataFrame, lengths: np.ndarray, of_ids, schema: str) -> DataFrame:

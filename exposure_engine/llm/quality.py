@@ -137,7 +137,8 @@ def fit_sample(sample: DataFrame) -> FactorisationMachine:
 
 
 def with_quality(documents: DataFrame, model: FactorisationMachine, text: str = "text", score: str = "score") -> DataFrame:
-    """`documents` with the double column `score` added."""
+    """`documents` with the double column `score`, in place of one of that name."""
+    documents = documents.drop(score)
     sent = documents.sparkSession.sparkContext.broadcast(tuple(model))  # a fixed size
     names = [*documents.columns, score]
 

@@ -17,6 +17,7 @@ without labels of both kinds every score is the share of toxic labels (0 without
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -32,10 +33,16 @@ SPAN = 6
 GAP = 0.6
 LANDMARKS = 160
 TOP = 3
+_WORD = re.compile(r"[\w*@$'.-]+")
 MOST_WORDS = 600_000  # word scores that a task remembers
 _STEPS = [(a, b, GAP ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """Lower-cased words, cut at blanks and at punctuation that nobody puts in place of letters."""
+    return set(_WORD.findall((text or "").lower()))
+
+
 def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes (1 to 31) of all words in a row, and the word each belongs to. ASCII punctuation is left out."""
     points = np.frombuffer("\n".join(words).encode("utf-32-le", "replace"), np.uint32)
@@ -160,13 +167,19 @@ def fit(texts: list[list[str]], labels: np.ndarray, landmarks: int = LANDMARKS,
 
 def fit_sample(sample: DataFrame) -> ToxicWords:
     """Fit on the columns text and label of a bounded sample, of which Spark's driver gets distinct words."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}*@$'._-]+"))
-    rows = sample.select(words.alias("words"), "label").toPandas()
-    return fit([sorted(w) for w in rows["words"]], rows["label"].to_numpy(float))
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for part in slices(b, 0):
+                yield pa.record_batch([pa.array([sorted(distinct_words(t)) for t in part.column(0).to_pylist()], pa.list_(pa.string())), part.column(1)], ["words", "label"])
+
+    rows = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(of_task, "words array<string>, label int").toPandas()
+    return fit([list(w) for w in rows["words"]], rows["label"].to_numpy(float))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicWords, text: str = "text", score: str = "score") -> DataFrame:
-    """`documents` with the double column `score` added."""
+    """`documents` with the double column `score`, in place of one of that name."""
+    documents = documents.drop(score)
     sent = documents.sparkSession.sparkContext.broadcast(tuple(model))  # a fixed size
     names = [*documents.columns, score]
 
@@ -175,7 +188,7 @@ def with_toxicity(documents: DataFrame, model: ToxicWords, text: str = "text", s
         known: dict[str, float] = {}
         for b in batches:
             for part in slices(b, at):
-                texts = [set((t or "").lower().split()) for t in part.column(at).to_pylist()]
+                texts = [distinct_words(t) for t in part.column(at).to_pylist()]
                 new = list(set().union(*texts) - known.keys())
                 if len(known) + len(new) > MOST_WORDS:
                     known, new = {}, list(set().union(*texts))

@@ -129,6 +129,20 @@ def test_code_lengths_are_limited_and_full():
     assert sum(2.0 ** -int(n) for n in lengths if n) == 1
 
 
+def test_codes_of_a_large_vocabulary():
+    ids = np.random.default_rng(1).permutation(np.arange(140_000, dtype=np.uint32))
+    lengths = huffman.code_lengths(np.bincount(ids))
+    codec = huffman.Codec(lengths)
+    assert (codec.decode(*codec.encode(ids), len(ids)) == ids).all() and lengths.max() == 18
+
+
+def test_token_files_hold_documents_in_order(spark, docs, tmp_path):
+    huffman.corpus_files(docs, BPE, 2, str(tmp_path / "files"))
+    files = sorted((tmp_path / "files").glob("part-*"))
+    keys = [key for f in files for row in spark.read.parquet(str(f)).orderBy("first").collect() for key in row["keys"]]
+    assert keys == sorted(TEXTS)
+
+
 def test_shards(docs):
     rows = sharding.shard_documents(docs, 4).collect()
     of, slots = {}, {}
@@ -188,6 +202,15 @@ def test_classifiers_tell_held_out_texts(spark):
         scored = score(spark.createDataFrame([(x[0], x[column]) for x in held], "text string, label int"), model).collect()
         assert all(0 <= s["score"] <= 1 for s in scored)
         assert sum((s["score"] >= 0.5) == s["label"] for s in scored if s["text"]) >= 95
+        # a column named score is replaced
+        again = score(spark.createDataFrame([(x[0], "old") for x in held], "text string, score string"), model)
+        assert again.columns == ["text", "score"] and [s["score"] for s in again.collect()] == [s["score"] for s in scored]
+    model = toxicity.fit_sample(spark.createDataFrame([(x[0], x[1]) for x in learn], "text string, label int"))
+    plain, joined = (
+        [s["score"] for s in toxicity.with_toxicity(spark.createDataFrame([((x[0] or "").replace(" ", blank),) for x in held], "text string"), model).collect()]
+        for blank in (" ", ", ")
+    )
+    assert plain == joined  # punctuation between words changes nothing
 
 
 def test_empty_tables(nothing):
