@@ -14,7 +14,6 @@ by U+FFFD and skips ids outside the vocabulary.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import re
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from exposure_engine.llm.pieces import PieceEncoder, packed
+from exposure_engine.llm.worker import kept
 
 MOST_PAIRS = 500_000
 MOST_WORDS = 400_000
@@ -195,11 +195,14 @@ class BytePairCodec:
         return self._spelled[at].tobytes().decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=1)
 def _codec(file: str) -> BytePairCodec:
-    """The codec of a file sent to the executors; kept while the Python worker lives."""
-    with open(SparkFiles.get(file), encoding="utf-8") as f:
-        return BytePairCodec(f.read())
+    """The codec of a file sent to the executors."""
+
+    def make() -> BytePairCodec:
+        with open(SparkFiles.get(file), encoding="utf-8") as f:
+            return BytePairCodec(f.read())
+
+    return kept(("codec", file), make)
 
 
 def sent_file(df: DataFrame, path: str) -> str:

@@ -15,7 +15,6 @@ repeat a key keep separate entries.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import zlib
 from collections.abc import Iterator
@@ -31,6 +30,7 @@ from tokenizers import Tokenizer
 from exposure_engine.llm.bpe import sent_file, slices
 from exposure_engine.llm.pieces import PieceEncoder, packed
 from exposure_engine.llm.staging import stored
+from exposure_engine.llm.worker import kept, release
 
 LONGEST = 16
 MOST_BITS = 25  # what a 32-bit window holds from any bit of its first byte on
@@ -161,6 +161,7 @@ def write_files(ordered: DataFrame, lengths: np.ndarray, path: str) -> None:
     sent = ordered.sparkSession.sparkContext.broadcast(lengths)  # a byte per vocabulary entry
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         codec, held, n = Codec(sent.value), [], 0
 
         def block() -> pa.RecordBatch:
@@ -199,12 +200,14 @@ def read_files(blocks: DataFrame, lengths: np.ndarray, of_ids, schema: str) -> D
     return blocks.select("first", "keys", "counts", "bits", "offsets").mapInArrow(of_task, schema)
 
 
-@functools.lru_cache(maxsize=1)
 def _library_encoder(file: str) -> PieceEncoder:
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceEncoder(lambda texts, spaced: [packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    def make() -> PieceEncoder:
+        tokenizer = Tokenizer.from_file(SparkFiles.get(file))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return PieceEncoder(lambda texts, spaced: [packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    return kept(("tokenizer", file), make)
 
 
 def tokenized(documents: DataFrame, definition: str, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from exposure_engine.llm.bpe import slices
 from exposure_engine.llm.staging import stored
 from exposure_engine.llm.words import gram_hashes, mix, word_hashes
+from exposure_engine.llm.worker import release
 from exposure_engine.operators.identity import component_roots
 from exposure_engine.session import new_run_folder
 
@@ -102,6 +103,7 @@ def describe(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: key, row (a hash of key and text), n (set size), node (an id that equal sets share) and parity bits."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for b in batches:
             for part in slices(b, 2):
                 sets = shingle_sets(part.column(2))

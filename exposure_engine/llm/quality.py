@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.llm.bpe import slices
+from exposure_engine.llm.worker import release
 from exposure_engine.llm.words import word_hashes
 
 BUCKETS = 1 << 15
@@ -143,6 +144,7 @@ def with_quality(documents: DataFrame, model: FactorisationMachine, text: str =
     names = [*documents.columns, score]
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         own = FactorisationMachine(*sent.value)
         at = names.index(text)
         for b in batches:
