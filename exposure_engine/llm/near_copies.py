@@ -120,7 +120,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def shared_sketches(texts: DataFrame, buckets: int) -> DataFrame:
-    """Rows sketch, leader, node: the nodes of every sketch that more than one node has, and the smallest of them.
+    """Rows leader, node: the nodes of every sketch that more than one node has, and the smallest of them.
 
     Tasks send sketches as packed arrays, one for each of `buckets` hash ranges.
     """
@@ -159,11 +159,10 @@ def shared_sketches(texts: DataFrame, buckets: int) -> DataFrame:
         several = np.flatnonzero(size > 1)
         kept = several[np.unique(members[several], return_index=True)[1]]
         rows = np.repeat(start[kept] - np.cumsum(size[kept]) + size[kept], size[kept]) + np.arange(size[kept].sum())
-        return pa.table({"sketch": made[rows], "leader": np.repeat(nodes[start[kept]], size[kept]), "node": nodes[rows]})
+        return pa.table({"leader": np.repeat(nodes[start[kept]], size[kept]), "node": nodes[rows]})
 
     packed = texts.mapInArrow(sketch_all, "bucket long, sketches binary, nodes binary")
-    return packed.groupBy("bucket").applyInArrow(meet, "sketch long, leader long, node long")
-
+    return packed.groupBy("bucket").applyInArrow(meet, "leader long, node long")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -226,15 +225,16 @@ def with_first(documents: DataFrame, key: str, text: str) -> DataFrame:
     rows = stored(describe(documents, key, text), "near_rows")
     nodes = stored(rows.where("n > 0").groupBy("node").agg(F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "row")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits")).withColumn("row", F.col("first.row")), "near_nodes")
     buckets = 1 + (rows.agg(F.sum("n")).first()[0] or 0) // (2 * BUCKET_SKETCHES)
-    meeting = stored(shared_sketches(documents.select(F.col(text).alias("text")), buckets), "near_sketches")
-    first = stored(verified(meeting.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, documents, key, text), "near_links")
+    # sketches with the same leader are one group: a family shares hundreds of them
+    meeting = stored(shared_sketches(documents.select(F.col(text).alias("text")), buckets).distinct(), "near_sketches")
+    tested = meeting.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    first = stored(verified(tested, nodes, documents, key, text), "near_links")
     roots = component_roots(spark, first, new_run_folder(spark, "near_roots"))
 
-    placed = meeting.join(roots, meeting.node == roots.u, "left").select("sketch", "node", F.coalesce("root", "node").alias("part"))
-    split = placed.groupBy("sketch").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("sketch")
-    open_groups = stored(placed.join(split, "sketch"), "near_open")
-    across = open_groups.join(nodes.select("node", "n", "bits"), "node").groupBy("sketch").applyInArrow(pairs_across, "a long, b long").distinct()
-    tested = meeting.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    placed = meeting.join(roots, meeting.node == roots.u, "left").select("leader", "node", F.coalesce("root", "node").alias("part"))
+    split = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("leader")
+    open_groups = stored(placed.join(split, "leader"), "near_open")
+    across = open_groups.join(nodes.select("node", "n", "bits"), "node").groupBy("leader").applyInArrow(pairs_across, "a long, b long").distinct()
     second = verified(across.join(tested, ["a", "b"], "left_anti"), nodes, documents, key, text)
     links = stored(second.unionByName(first), "near_links")
 
