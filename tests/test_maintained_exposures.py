@@ -5,12 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import test_worked_example
 from conftest import rows_of
 from exposure_engine.operators.exposures import stage_columns
 from exposure_engine.plans.visitor_table import build_stages
 from exposure_engine.sources.bucketed import BucketedTable
 from exposure_engine.streaming.exposures import RECORD_LOGS, LateTouchEffect, MaintainedExposures, run_on_arrivals
-from test_worked_example import SPEC, example  # noqa: F401
+from test_worked_example import SPEC
+
+example = test_worked_example.example
 
 
 def _part(sources, condition):
