@@ -19,13 +19,15 @@ CONTROL, TREATMENT = "C", "T"
 
 
 def views_per_minute(page_views: DataFrame, sessions: DataFrame, goal_pages: tuple[int, ...]) -> DataFrame:
-    """Per identified visitor and minute, the page views and those of goal pages; repeated log rows count once."""
-    goal = F.when(F.col("page_spot_id").isin(list(goal_pages)), F.col("navigation_id"))
-    by_session = (
-        page_views.where(F.col("session_id").isNotNull())
-        .groupBy("session_id", truncate_to_minute(F.col("time_stamp")).alias("at"))
-        .agg(F.count_distinct("navigation_id").alias("views"), F.count_distinct(goal).alias("goals"))
-    )
+    """Per identified visitor and minute, the page views and those of goal pages; repeated log rows count once.
+
+    Hardly any row of the log repeats, so the tasks that read it only deal it out. However few
+    files hold the log, the counting is then spread over all tasks.
+    """
+    goal = F.col("page_spot_id").isin(list(goal_pages))
+    log = page_views.where(F.col("session_id").isNotNull()).select("session_id", truncate_to_minute(F.col("time_stamp")).alias("at"), "navigation_id", goal.alias("goal"))
+    views = log.repartition("session_id", "at").groupBy("session_id", "at", "navigation_id").agg(F.max("goal").alias("goal"))
+    by_session = views.groupBy("session_id", "at").agg(F.count("navigation_id").alias("views"), F.count_if(F.col("goal") & F.col("navigation_id").isNotNull()).alias("goals"))
     known = sessions.where(F.col("real_visitor_id") != 0).select("session_id", F.col("real_visitor_id").alias("visitor_id"))
     return by_session.join(known, "session_id").groupBy("visitor_id", "at").agg(F.sum("views").alias("views"), F.sum("goals").alias("goals"))
 

@@ -125,3 +125,13 @@ def test_planned_shares(spark):
     assert 40 not in got
     extra = balance.arm_balance(published.unionAll(spark.createDataFrame([(1, 12)], published.schema)), spark.createDataFrame(variants, "feature_value_id long, feature_id long"), spark.createDataFrame(weights, SOURCE_SCHEMAS["variant_splits"]))
     assert {r.broken for r in extra.collect() if r.test_id == 1} == {True}
+
+
+def test_views_are_dealt_out_before_they_are_counted(spark):
+    views = spark.createDataFrame([(1, dt.datetime(2025, 3, 8, 10, 0, s), 5, 21) for s in (1, 1, 2)], SOURCE_SCHEMAS["page_views"])
+    sessions = spark.createDataFrame([(5, 7, 1, 0, True)], SOURCE_SCHEMAS["sessions"])
+    counted = outcomes.views_per_minute(views, sessions, (21,))
+    assert [tuple(r) for r in counted.collect()] == [(7, dt.datetime(2025, 3, 8, 10, 0), 1, 1)]
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert "RepartitionByExpression" in plan or "REPARTITION_BY_COL" in plan
+    assert "Expand" not in plan  # no row is copied for a second count
