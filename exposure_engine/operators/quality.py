@@ -20,6 +20,9 @@ UNKNOWN_SUBSESSION = "unknown_subsession"
 NO_VARIANT = "no_variant"
 UNKNOWN_VARIANT = "unknown_variant"
 
+# Rows of a table that one task compares with each other when it counts the different ones.
+ROWS_PER_TASK = 1_000_000
+
 # Every id reference between the tables: child table, child column, parent table, parent column,
 # and an optional filter on the child rows that carry the reference.
 REFERENCES = [
@@ -37,32 +40,37 @@ REFERENCES = [
 ]
 
 
-def table_profile(name: str, df: DataFrame) -> DataFrame:
+def table_profile(name: str, df: DataFrame, row_count: int) -> DataFrame:
     """One row: row count, null and repeated first-column values, and exact repeated rows.
 
-    Distinct whole rows compare nulls as equal (a struct of all columns is never null
-    and groups nulls together). One aggregate; no row is brought to the driver.
+    Distinct whole rows compare nulls as equal. Rows and first-column values are each dealt to so
+    many tasks, by `row_count`, that the different ones of a task fit into little memory.
     """
-    first = df.columns[0]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(first).isNull()).alias("null_first"),
-        (F.count(first) - F.count_distinct(first)).alias("extra_key_rows"),
-        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+    first, tasks = F.col(df.columns[0]), 2 + row_count // ROWS_PER_TASK
+    rows = df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keys = df.select(first.alias("key")).where(F.col("key").isNotNull()).repartition(tasks, "key").distinct()
+    none = F.lit(0).cast("long")
+    whole = rows.agg(
+        F.sum("copies").alias("row_count"), F.sum(F.when(first.isNull(), F.col("copies"))).alias("null_first"),
+        F.count(F.lit(1)).alias("distinct_rows"), none.alias("distinct_keys"),
     )
-    return stats.select(
+    both = whole.unionByName(keys.agg(F.count(F.lit(1)).alias("distinct_keys")), allowMissingColumns=True)
+    total = {c: F.coalesce(F.sum(c), none) for c in both.columns}
+    return both.agg(
         F.lit(name).alias("table_name"),
-        "row_count",
-        "null_first",
-        "extra_key_rows",
-        (F.col("row_count") - F.col("distinct_rows")).alias("extra_exact_rows"),
+        total["row_count"].alias("row_count"),
+        total["null_first"].alias("null_first"),
+        (total["row_count"] - total["null_first"] - total["distinct_keys"]).alias("extra_key_rows"),
+        (total["row_count"] - total["distinct_rows"]).alias("extra_exact_rows"),
     )
 
 
 def source_validation(sources: Sources) -> DataFrame:
     """One profile row per source table."""
-    frames = [table_profile(n, sources.tables[n]) for n in SOURCE_SCHEMAS if n in sources.tables]
-    return reduce(DataFrame.unionByName, frames)
+    names = [n for n in SOURCE_SCHEMAS if n in sources.tables]
+    counts = [sources.tables[n].agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n")) for n in names]
+    sizes = {r["t"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    return reduce(DataFrame.unionByName, [table_profile(n, sources.tables[n], sizes[n]) for n in names])
 
 
 def orphan_reference_counts(sources: Sources) -> DataFrame:

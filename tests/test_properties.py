@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
-from exposure_engine.operators import exposures
+from exposure_engine.operators import exposures, quality
 from exposure_engine.operators.end_dates import published_by_end_date
 from exposure_engine.plans import standard
 from exposure_engine.plans.visitor_table import build_stages, visitor_table
@@ -84,3 +84,12 @@ def test_hot_tracking_record_joins_once_per_distinct_variant(spark):
     variants = av.select("feature_value_id").distinct().count()
     assert rows <= assignments * variants
     assert rows_of(exposures.subsession_stage(heavy, standard.STANDARD)) == rows_of(exposures.subsession_stage(src, standard.STANDARD))
+
+
+def test_a_profile_is_the_same_however_many_tasks_share_it(spark, monkeypatch):
+    rows = [(None, 1), (None, 1), (None, None), (1, 1), (1, 1), (1, 2), (2, None), (3, None)]
+    shoppers = spark.createDataFrame(rows, "visitor_id long, shopper_key long")
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
+    profile = quality.table_profile("shoppers", shoppers, len(rows))
+    assert [tuple(r) for r in profile.collect()] == [("shoppers", 8, 3, 2, 2)]
+    assert [tuple(r) for r in quality.table_profile("none", shoppers.limit(0), 0).collect()] == [("none", 0, 0, 0, 0)]
