@@ -14,6 +14,7 @@ before or after a batch, never in between.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from exposure_engine.operators import exposures, incremental
 from exposure_engine.operators.reports import publication_changes
 from exposure_engine.plans.visitor_table import page_filtered_stage, published_rows, visitor_stage
+from exposure_engine.session import FileSystem
 from exposure_engine.sources.bucketed import BucketedTable
 from exposure_engine.sources.schemas import SOURCE_SCHEMAS, STORED_STAGE, VISITOR_TABLE
 from exposure_engine.sources.tables import Sources
@@ -43,7 +45,7 @@ class MaintainedExposures:
         self, spark: SparkSession, sources: Sources, spec: ExperimentSpec, folder: str,
         streamed: tuple[str, ...] = RECORD_LOGS, buckets: int = 64,
     ) -> None:
-        self.sources, self.spec = sources, spec
+        self.spark, self.sources, self.spec, self.folder = spark, sources, spec, folder
         self._logs = {t: BucketedTable(spark, f"{folder}/{t}", SOURCE_SCHEMAS[t], _RECORD, buckets) for t in streamed}
         self._stage = BucketedTable(spark, f"{folder}/stage", STORED_STAGE, "real_visitor_id", buckets)
         self._visitors = BucketedTable(spark, f"{folder}/visitors", VISITOR_TABLE, "visitor_id", buckets)
@@ -67,17 +69,19 @@ class MaintainedExposures:
     def apply(self, arrived: dict[str, DataFrame]) -> None:
         """Bring newly arrived rows of the streamed logs into the stored tables."""
         relevant = {log: self._relevant(log, rows) for log, rows in arrived.items()}
+        buckets: set[int] = set()
         for log, rows in relevant.items():
-            self._logs[log].update(rows, lambda old, new: old.unionByName(new.select(*old.columns)).distinct())
-        records = reduce(DataFrame.union, [rows.select(_RECORD) for rows in relevant.values()]).distinct().persist()
-        changes = incremental.stage_with_variants(self._sources_of(records), self.spec).persist()
-        self._refresh(changes)
-        changes.unpersist()
-        records.unpersist()
-
-    def _sources_of(self, records: DataFrame) -> Sources:
-        """The sources with only these tracking records in their logs, streamed ones as stored so far."""
-        buckets = next(iter(self._logs.values())).touched_by(records)
+            buckets.update(self._logs[log].update(rows, lambda old, new: old.unionByName(new.select(*old.columns)).distinct()))
+        records = reduce(DataFrame.union, [rows.select(_RECORD) for rows in relevant.values()]).distinct()
+        # A stored table is read in as many tasks as its size asks for; a cached one keeps every
+        # shuffle partition, however small, and passes them on to each step that reads it.
+        changed = f"{self.folder}/changed/{uuid.uuid4().hex}"
+        incremental.stage_with_variants(self._sources_of(records, sorted(buckets)), self.spec).write.parquet(changed)
+        self._refresh(self.spark.read.schema(STORED_STAGE).parquet(changed))
+        FileSystem(self.spark).delete_own(changed)
+
+    def _sources_of(self, records: DataFrame, buckets: list[int]) -> Sources:
+        """The sources with only these tracking records, which lie in `buckets`, in their logs, streamed ones as stored so far."""
         current = self.sources
         for log in RECORD_LOGS:
             rows = self._logs[log].read(buckets) if log in self._logs else self.sources.tables[log]

@@ -70,3 +70,16 @@ def test_a_change_rewrites_only_its_buckets(spark, tmp_path):
     assert rows_of(table.read()) == sorted([(i, int(i == 5)) for i in range(100)], key=repr)
     table.update(spark.createDataFrame([(5, 1)], schema), lambda old, new: old.limit(0))
     assert table.read(touched).count() == 0 and table.read().count() < 100
+
+
+def test_a_small_batch_is_passed_on_in_few_parts(spark, example, tmp_path, monkeypatch):
+    parts, refresh = [], MaintainedExposures._refresh
+    monkeypatch.setattr(MaintainedExposures, "_refresh", lambda self, changes: (parts.append(changes.rdd.getNumPartitions()), refresh(self, changes)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        MaintainedExposures(spark, example, SPEC, str(tmp_path), buckets=2).apply(_part(example, F.lit(True)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts[0] < 20
+    assert not list((tmp_path / "changed").iterdir())
