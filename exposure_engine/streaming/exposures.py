@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,9 @@ class MaintainedExposures:
         streamed: tuple[str, ...] = RECORD_LOGS, buckets: int = 64,
     ) -> None:
         self.spark, self.sources, self.spec, self.folder = spark, sources, spec, folder
-        self._logs = {t: BucketedTable(spark, f"{folder}/{t}", SOURCE_SCHEMAS[t], _RECORD, buckets) for t in streamed}
+        # Rows of a log that streams alone meet the other logs' rows as they arrive, so they needn't be kept.
+        stored = streamed if len(streamed) > 1 else ()
+        self._logs = {t: BucketedTable(spark, f"{folder}/{t}", SOURCE_SCHEMAS[t], _RECORD, buckets) for t in stored}
         self._stage = BucketedTable(spark, f"{folder}/stage", STORED_STAGE, "real_visitor_id", buckets)
         self._visitors = BucketedTable(spark, f"{folder}/visitors", VISITOR_TABLE, "visitor_id", buckets)
 
@@ -68,22 +71,31 @@ class MaintainedExposures:
 
     def apply(self, arrived: dict[str, DataFrame]) -> None:
         """Bring newly arrived rows of the streamed logs into the stored tables."""
+        with self.changes_of(arrived) as changes:
+            self._refresh(changes)
+
+    @contextmanager
+    def changes_of(self, arrived: dict[str, DataFrame]) -> Iterator[DataFrame]:
+        """The stage rows that newly arrived rows bring about, to be merged into a stored stage."""
         relevant = {log: self._relevant(log, rows) for log, rows in arrived.items()}
         buckets: set[int] = set()
-        for log, rows in relevant.items():
-            buckets.update(self._logs[log].update(rows, lambda old, new: old.unionByName(new.select(*old.columns)).distinct()))
-        records = reduce(DataFrame.union, [rows.select(_RECORD) for rows in relevant.values()]).distinct()
+        for log in self._logs.keys() & relevant.keys():
+            buckets.update(self._logs[log].update(relevant[log], lambda old, new: old.unionByName(new.select(*old.columns)).distinct()))
         # A stored table is read in as many tasks as its size asks for; a cached one keeps every
         # shuffle partition, however small, and passes them on to each step that reads it.
         changed = f"{self.folder}/changed/{uuid.uuid4().hex}"
-        incremental.stage_with_variants(self._sources_of(records, sorted(buckets)), self.spec).write.parquet(changed)
-        self._refresh(self.spark.read.schema(STORED_STAGE).parquet(changed))
+        incremental.stage_with_variants(self._sources_of(relevant, sorted(buckets)), self.spec).write.parquet(changed)
+        yield self.spark.read.schema(STORED_STAGE).parquet(changed)
         FileSystem(self.spark).delete_own(changed)
 
-    def _sources_of(self, records: DataFrame, buckets: list[int]) -> Sources:
-        """The sources with only these tracking records, which lie in `buckets`, in their logs, streamed ones as stored so far."""
+    def _sources_of(self, arrived: dict[str, DataFrame], buckets: list[int]) -> Sources:
+        """The sources with only the tracking records that have arrived, which lie in `buckets` of the stored logs."""
+        records = reduce(DataFrame.union, [rows.select(_RECORD) for rows in arrived.values()]).distinct()
         current = self.sources
         for log in RECORD_LOGS:
+            if log in arrived and log not in self._logs:
+                current = current.with_table(log, arrived[log])
+                continue
             rows = self._logs[log].read(buckets) if log in self._logs else self.sources.tables[log]
             current = current.with_table(log, rows.join(records, _RECORD, "left_semi"))
         return current
@@ -93,9 +105,17 @@ class MaintainedExposures:
         buckets = self._stage.update(changes, incremental.merge_stages)
         visitors = changes.select("real_visitor_id").distinct()
         stage = self._stage.read(buckets).join(visitors, "real_visitor_id", "left_semi")
-        attributed = visitor_stage(page_filtered_stage(stage, self.sources, self.spec), self.sources, self.spec)
         others = self._visitors.read(buckets).join(visitors.withColumnRenamed("real_visitor_id", "visitor_id"), "visitor_id", "left_anti")
-        self._visitors.replace(others.unionByName(published_rows(attributed, self.sources)), buckets)
+        self._visitors.replace(others.unionByName(self._published(stage)), buckets)
+
+    def _published(self, stage: DataFrame) -> DataFrame:
+        attributed = visitor_stage(page_filtered_stage(stage, self.sources, self.spec), self.sources, self.spec)
+        return published_rows(attributed, self.sources)
+
+    def visitors_with(self, stage: DataFrame) -> DataFrame:
+        """Published rows of the visitors in `stage` (see `changes_of`), as if its exposures counted, too."""
+        own = self._stage.read().join(stage.select("real_visitor_id").distinct(), "real_visitor_id", "left_semi")
+        return self._published(incremental.merge_stages(own, stage))
 
 
 def run_on_arrivals(
@@ -117,22 +137,34 @@ def run_on_arrivals(
 class LateTouchEffect:
     """What touches that arrive long after their assignment change in the published tables.
 
-    Two results are maintained, one without the late touches. A touch is late if it was created
-    more than `grace` after the first assignment of its tracking record.
+    The published visitors are maintained without late touches. Exposures by late touches are a
+    stage of their own, and the visitors they concern are also published with them; all others
+    are the same either way. A touch is late if it was created more than `grace` after the first
+    assignment of its tracking record.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, spec: ExperimentSpec, folder: str, grace: dt.timedelta, buckets: int = 64) -> None:
+        self.spark, self.folder, self._buckets = spark, folder, buckets
         self._on_time = MaintainedExposures(spark, sources, spec, f"{folder}/on_time", ("touches",), buckets)
-        self._all = MaintainedExposures(spark, sources, spec, f"{folder}/all", ("touches",), buckets)
+        self._late = BucketedTable(spark, f"{folder}/late", STORED_STAGE, "real_visitor_id", buckets)
+        self._revised = BucketedTable(spark, f"{folder}/revised", VISITOR_TABLE, "visitor_id", buckets)
         deadline = F.min("recorded_date") + F.make_dt_interval(secs=F.lit(grace.total_seconds()))
         self._deadlines = sources.assignments.groupBy(_RECORD).agg(deadline.alias("deadline"))
 
     def apply(self, arrived: dict[str, DataFrame]) -> None:
         touches = arrived["touches"]
-        on_time = touches.join(self._deadlines, _RECORD).where("created <= deadline").select(*touches.columns)
-        self._on_time.apply({"touches": on_time})
-        self._all.apply({"touches": touches})
+        timed = f"{self.folder}/timed/{uuid.uuid4().hex}"
+        on_time = F.coalesce(F.col("created") <= F.col("deadline"), F.lit(False))
+        judged = touches.join(self._deadlines, _RECORD).select(*touches.columns, on_time.alias("on_time"))
+        judged.write.parquet(timed)
+        rows = self.spark.read.schema(judged.schema).parquet(timed)
+        self._on_time.apply({"touches": rows.where("on_time").drop("on_time")})
+        with self._on_time.changes_of({"touches": rows.where("not on_time").drop("on_time")}) as changes:
+            self._late.update(changes, incremental.merge_stages)
+        self._revised.replace(self._on_time.visitors_with(self._late.read()), list(range(self._buckets)))
+        FileSystem(self.spark).delete_own(timed)
 
     def changes(self) -> DataFrame:
         """Per experiment: visitors published either way, and how many the late touches changed, added or removed."""
-        return publication_changes(self._on_time.visitors(), self._all.visitors())
+        before, concerned = self._on_time.visitors(), self._late.read().select(F.col("real_visitor_id").alias("visitor_id")).distinct()
+        return publication_changes(before, before.join(concerned, "visitor_id", "left_anti").unionByName(self._revised.read()))

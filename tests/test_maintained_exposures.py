@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 import test_worked_example
 from conftest import rows_of
+from exposure_engine.operators import incremental
 from exposure_engine.operators.exposures import stage_columns
+from exposure_engine.operators.reports import publication_changes
 from exposure_engine.plans.visitor_table import build_stages
 from exposure_engine.sources.bucketed import BucketedTable
 from exposure_engine.streaming.exposures import RECORD_LOGS, LateTouchEffect, MaintainedExposures, run_on_arrivals
@@ -59,6 +61,21 @@ def test_late_touches(spark, example, tmp_path):
     assert [tuple(r) for r in effect.changes().collect()] == [(1, 6, 0, 0, 0, 1, 0)]
 
 
+def test_each_touch_is_put_together_once(spark, example, tmp_path, monkeypatch):
+    grace, seen, whole = dt.timedelta(days=2), [], incremental.stage_with_variants
+    monkeypatch.setattr(incremental, "stage_with_variants", lambda sources, spec: (seen.append(sources.touches.count()), whole(sources, spec))[1])
+    effect = LateTouchEffect(spark, example, SPEC, str(tmp_path), grace, buckets=2)
+    known = example.touches.join(example.assignments, "treatment_tracking_id", "left_semi").where(F.col("feature_id") == 1)
+    first = example.assignments.groupBy("treatment_tracking_id").agg(F.min("recorded_date").alias("first"))
+    late = known.join(first, "treatment_tracking_id").where(F.col("created") > F.col("first") + F.lit(grace)).select(*known.columns)
+    on_time = known.exceptAll(late)
+    for part in (late, on_time):  # late touches may even arrive first
+        effect.apply({"touches": part})
+    assert late.count() and sum(seen) == known.count()
+    before, after = (build_stages(example.with_table("touches", t), SPEC).published for t in (on_time, known))
+    assert rows_of(effect.changes()) == rows_of(publication_changes(before, after))
+
+
 def test_a_change_rewrites_only_its_buckets(spark, tmp_path):
     schema = spark.range(0).selectExpr("id", "id AS n").schema
     table = BucketedTable(spark, str(tmp_path), schema, "id", 8)
