@@ -141,6 +141,7 @@ def id_counts(ordered: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id below `vocabulary` occurs."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         counts = np.zeros(vocabulary, np.int64)
         for b in batches:
             for ids in b.column(0).to_pylist():
@@ -151,7 +152,8 @@ def id_counts(ordered: DataFrame, vocabulary: int) -> np.ndarray:
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
     out = np.zeros(vocabulary, np.int64)
-    for i, n in ordered.select("ids").mapInArrow(of_task, "id long, n long").groupBy("id").agg(F.sum("n")).collect():  # one row per vocabulary entry
+    counted = ordered.select("ids").mapInArrow(of_task, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    for i, n in stored(counted, "id_counts").collect():  # one row per vocabulary entry
         out[i] = n
     return out
 
