@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from exposure_engine.llm.pieces import PieceEncoder, packed
+from exposure_engine.llm.pieces import MOST_TEXT, PieceEncoder, packed
 from exposure_engine.llm.worker import kept
 
 MOST_PAIRS = 500_000
+MOST_PIECES = 150_000
 MOST_WORDS = 400_000
+MOST_SHARED = 600_000  # pieces, and words, that a worker remembers from task to task
 
 
 def byte_symbols() -> dict[str, int]:
@@ -130,9 +132,12 @@ class WordTrie:
 
 
 class BytePairCodec:
-    """Encoder and decoder for one byte-level BPE definition (the text of its JSON file)."""
+    """Encoder and decoder for one byte-level BPE definition (the text of its JSON file).
 
-    def __init__(self, definition: str) -> None:
+    At most so many pieces and words are remembered.
+    """
+
+    def __init__(self, definition: str, pieces: int = MOST_PIECES, words: int = MOST_WORDS) -> None:
         parts = json.loads(definition)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
         self._trie = WordTrie(parts["model"]["vocab"], merges)
@@ -148,7 +153,8 @@ class BytePairCodec:
         self._lengths = np.array([len(t) for t in tokens])
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._ids: dict[str, bytes] = {}  # of words met lately; pieces differ in punctuation, but share words
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._most_words = words
+        self._pieces = PieceEncoder(self._encode_pieces, pieces)
 
     def _cut_words(self, texts: list[str], spaced: bool) -> list[list[str | int]]:
         """The words of every text, and the ids of special tokens between them."""
@@ -171,7 +177,7 @@ class BytePairCodec:
         cut = self._cut_words(texts, spaced)
         words = {w for words in cut for w in words if isinstance(w, str)}
         new = words - self._ids.keys()
-        if len(self._ids) + len(new) > MOST_WORDS:
+        if len(self._ids) + len(new) > self._most_words:
             self._ids = {w: self._ids[w] for w in words - new}
         self._ids.update(self._trie.encode_all(list(new)))
         ids = self._ids
@@ -195,14 +201,14 @@ class BytePairCodec:
         return self._spelled[at].tobytes().decode("utf-8", "replace")
 
 
-def _codec(file: str) -> BytePairCodec:
+def _codec(file: str, pieces: int = MOST_PIECES, words: int = MOST_WORDS) -> BytePairCodec:
     """The codec of a file sent to the executors."""
 
     def make() -> BytePairCodec:
         with open(SparkFiles.get(file), encoding="utf-8") as f:
-            return BytePairCodec(f.read())
+            return BytePairCodec(f.read(), pieces, words)
 
-    return kept(("codec", file), make)
+    return kept(("codec", file, pieces, words), make)
 
 
 def sent_file(df: DataFrame, path: str) -> str:
@@ -248,6 +254,20 @@ def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 21) -> Iterator[
         yield batch.slice(at, rows)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """All rows of the batches in batches with about `most` bytes in one column."""
+    held, size = [], 0
+    for b in batches:
+        for part in slices(b, column, most):
+            held.append(part)
+            size += part.column(column).nbytes
+            if size >= most:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def encoding_digests(documents: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, n_tokens, and SHA-256 of its packed ids and of the text they decode to.
 
@@ -256,12 +276,11 @@ def encoding_digests(documents: DataFrame, definition: str, key: str = "doc_id",
     file = sent_file(documents, definition)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(file)
-        for b in batches:
-            for part in slices(b, 1):
-                ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
-                digests = [hashlib.sha256(i).hexdigest() for i in ids], [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
-                yield pa.record_batch([part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), *map(pa.array, digests)], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+        codec = _codec(file, MOST_SHARED, MOST_SHARED)
+        for part in gathered(batches, 1, MOST_TEXT):
+            ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
+            digests = [hashlib.sha256(i).hexdigest() for i in ids], [hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids]
+            yield pa.record_batch([part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), *map(pa.array, digests)], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     schema = documents.select(key, F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
     return documents.select(key, text).mapInArrow(of_task, schema)

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -122,6 +123,22 @@ def test_token_ids_and_files(spark, docs, tmp_path):
         at += len(ids) + 1
 
 
+def test_small_batches_are_encoded_together():
+    batches = [pa.record_batch([[i], ["x" * n]], ["key", "text"]) for i, n in enumerate([3, 4, 0, 50, 1])]
+    got = [b.column(0).to_pylist() for b in bpe.gathered(iter(batches), 1, 40)]
+    assert [k for keys in got for k in keys] == [0, 1, 2, 3, 4] and len(got) < 5
+
+
+def test_pieces_have_the_ids_of_whole_texts():
+    # made-up mixtures of white space, marks, scripts and pieces of a special token
+    r, bits = random.Random(5), [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "a", "Thing", ",", "'s", "12", "é", "\u0301", "漢字", "<|endoftext|>", "<|endo", "\x00", "\x85", "Ġ"]
+    texts = ["", *("".join(r.choices(bits, k=r.randrange(12))) for _ in range(3000))]
+    with open(BPE, encoding="utf-8") as f:
+        codec = bpe.BytePairCodec(f.read(), pieces=100, words=100)
+    library = Tokenizer.from_file(BPE)
+    assert [np.frombuffer(i, "<u4").tolist() for i in codec.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_code_lengths_are_limited_and_full():
     counts = np.array([0, *(1 << i for i in range(30)), 0])
     lengths = huffman.code_lengths(counts)
