@@ -16,26 +16,29 @@ repeat a key keep separate entries.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenizers import Tokenizer
 
-from exposure_engine.llm.bpe import sent_file, slices
-from exposure_engine.llm.pieces import PieceEncoder, packed
-from exposure_engine.llm.staging import stored
+from exposure_engine.llm.bpe import byte_symbols, gathered, sent_file, slices
+from exposure_engine.llm.pieces import MOST_TEXT, PieceEncoder
+from exposure_engine.llm.staging import stored, storing
 from exposure_engine.llm.worker import kept, release
 
 LONGEST = 16
 MOST_BITS = 25  # what a 32-bit window holds from any bit of its first byte on
 STRIDE = 128
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
+SPANS = 1000
+MOST_PIECES = 1_000_000
 BLOCK = "first long, keys array<long>, counts array<long>, bits binary, offsets binary"
 
 
@@ -117,75 +120,68 @@ class Codec:
         return out.T.reshape(-1)[:n]
 
 
-def ordered_ids(encoded: DataFrame, key: str, ids: str) -> DataFrame:
-    """Columns first, key and ids (packed, unsigned 32-bit): rows by ascending key, with the number of ids before each.
-
-    Tasks hold consecutive key ranges; each counts for itself and starts where the one before ends.
-    """
-    sized = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at = TaskContext.get().partitionId(), 0
-        for b in batches:
-            n = np.array([len(i) // 4 for i in b.column(1).to_pylist()], np.int64)
-            yield pa.record_batch([pa.array(np.full(len(n), part)), pa.array(at + np.cumsum(n) - n), pa.array(n), *b.columns], ["part", "inside", "n", "key", "ids"])
-            at += int(n.sum())
-
-    numbered = stored(sized.mapInArrow(of_task, "part long, inside long, n long, key long, ids binary"), "ordered_ids")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = numbered.groupBy("part").agg(F.sum("n").alias("ids")).select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))  # one row per task
-    return numbered.join(F.broadcast(starts), "part").select((F.col("start") + F.col("inside")).alias("first"), "key", "ids")
-
-
-def id_counts(ordered: DataFrame, vocabulary: int) -> np.ndarray:
+def id_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id below `vocabulary` occurs."""
+    kind = id_kind(vocabulary)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
         counts = np.zeros(vocabulary, np.int64)
         for b in batches:
-            for ids in b.column(0).to_pylist():
-                counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=vocabulary) if len(ids) > vocabulary else 0
-            short = b"".join(i for i in b.column(0).to_pylist() if len(i) <= vocabulary)
-            counts += np.bincount(np.frombuffer(short, "<u4"), minlength=vocabulary)
+            for part in slices(b, 0):
+                counts += np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), kind), minlength=vocabulary)
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
     out = np.zeros(vocabulary, np.int64)
-    counted = ordered.select("ids").mapInArrow(of_task, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = encoded.select("ids").mapInArrow(of_task, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for i, n in stored(counted, "id_counts").collect():  # one row per vocabulary entry
         out[i] = n
     return out
 
 
-def write_files(ordered: DataFrame, lengths: np.ndarray, path: str) -> None:
-    """Write blocks of documents (see `ordered_ids`) to `path`, by ascending key within and across files."""
-    sent = ordered.sparkSession.sparkContext.broadcast(lengths)  # a byte per vocabulary entry
+def span_starts(encoded: DataFrame) -> np.ndarray:
+    """The number of ids before each span."""
+    sizes = np.zeros(SPANS, np.int64)
+    for span, n in encoded.groupBy("span").agg(F.sum("n")).collect():  # at most SPANS rows
+        sizes[span] = n
+    return np.cumsum(sizes) - sizes
+
+
+def write_files(encoded: DataFrame, vocabulary: int, lengths: np.ndarray, path: str) -> None:
+    """Write blocks of documents (see `tokenized`) to `path`, by ascending key within and across files."""
+    starts, kind, spark = span_starts(encoded), id_kind(vocabulary), encoded.sparkSession
+    sent = spark.sparkContext.broadcast(lengths)  # a byte per vocabulary entry
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        codec, held, n = Codec(sent.value), [], 0
+        codec, held, first, n, at = Codec(sent.value), [], 0, 0, None
 
         def block() -> pa.RecordBatch:
-            first, keys, ids = zip(*held)
-            bits, offsets = codec.encode(np.frombuffer(b"".join(ids), "<u4"))
-            made = [[first[0]], [list(keys)], [[len(i) // 4 for i in ids]], [bits], [offsets]]
+            keys, ids = zip(*held)
+            bits, offsets = codec.encode(np.frombuffer(b"".join(ids), kind))
+            made = [[first], [list(keys)], [[len(i) // kind.itemsize for i in ids]], [bits], [offsets]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             return pa.record_batch([pa.array(v, k) for v, k in zip(made, kinds)], ["first", "keys", "counts", "bits", "offsets"])
 
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns)):
-                if held and (n + len(row[2]) // 4 > BLOCK_IDS or row[0] != held[0][0] + n):
+            for span, key, ids in zip(*(c.to_pylist() for c in b.columns)):
+                start = first + n if span == at else int(starts[span])
+                size = len(ids) // kind.itemsize
+                if held and (n + size > BLOCK_IDS or start != first + n):
                     yield block()
                     held, n = [], 0
-                held.append(row)
-                n += len(row[2]) // 4
+                if not held:
+                    first = start
+                held.append((key, ids))
+                n, at = n + size, span
         if held:
             yield block()
 
-    # stored tables are read back largest file first, so the order is made anew
-    in_order = ordered.repartitionByRange("first").sortWithinPartitions("first", "key")
-    in_order.mapInArrow(of_task, BLOCK).write.option("compression", "none").parquet(path)
+    # a span is never divided among tasks, so each task knows where its ids start
+    in_order = encoded.select("span", "key", "ids").repartitionByRange("span").sortWithinPartitions("span", "key")
+    with storing(spark):
+        in_order.mapInArrow(of_task, BLOCK).write.option("compression", "none").parquet(path)
 
 
 def read_files(blocks: DataFrame, lengths: np.ndarray, of_ids, schema: str) -> DataFrame:
@@ -193,6 +189,7 @@ def read_files(blocks: DataFrame, lengths: np.ndarray, of_ids, schema: str) -> D
     sent = blocks.sparkSession.sparkContext.broadcast(lengths)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         codec = Codec(sent.value)
         for b in batches:
             for i in range(b.num_rows):
@@ -202,41 +199,71 @@ def read_files(blocks: DataFrame, lengths: np.ndarray, of_ids, schema: str) -> D
     return blocks.select("first", "keys", "counts", "bits", "offsets").mapInArrow(of_task, schema)
 
 
-def _library_encoder(file: str) -> PieceEncoder:
+def _library_encoder(file: str, kind: np.dtype) -> PieceEncoder:
     def make() -> PieceEncoder:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only wait for each other
         tokenizer = Tokenizer.from_file(SparkFiles.get(file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return PieceEncoder(lambda texts, spaced: [packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        space = next(c for c, b in byte_symbols().items() if b == 32)
+        vocabulary = tokenizer.get_vocab()
+        opens = np.zeros(1 + max(vocabulary.values()), bool)
+        opens[[i for t, i in vocabulary.items() if t.startswith(space)]] = True
+
+        def encode(texts: list[str], spaced: bool) -> list[bytes]:
+            if spaced:  # each text has one space, so its first token shows where it starts in all of them joined
+                ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, kind)
+                starts = (np.flatnonzero(opens[ids]) * kind.itemsize).tolist()
+                if len(starts) == len(texts):
+                    data = ids.tobytes()
+                    return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+            return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        return PieceEncoder(encode, MOST_PIECES, kind)
 
     return kept(("tokenizer", file), make)
 
 
-def tokenized(documents: DataFrame, definition: str, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns key and ids by ascending key: packed ids of each text, then the id `end`.
+def id_kind(vocabulary: int) -> np.dtype:
+    """The smallest type for ids below `vocabulary`."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
 
+def key_spans(documents: DataFrame, key: str) -> np.ndarray:
+    """Keys at which the next span starts. Spans hold about equally many documents."""
+    shares = [i / SPANS for i in range(1, SPANS)]
+    edges = documents.agg(F.percentile_approx(key, shares, 10 * SPANS)).first()[0]
+    return np.unique(np.array(edges or [], np.int64))
+
+
+def tokenized(documents: DataFrame, definition: str, end: int, vocabulary: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Columns span, key, n and ids: the n ids of each text and the id `end`, packed as `id_kind`.
+
+    A span is a range of keys; null keys are in the first. Texts stay in the tasks that read them:
+    only their ids, which are smaller, are put in order later.
     definition: path of a byte-level BPE file of the tokenizers library on Spark's driver.
     """
-    file = sent_file(documents, definition)
-    ranged = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
+    file, edges, kind = sent_file(documents, definition), key_spans(documents, key), id_kind(vocabulary)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = _library_encoder(file), packed([end])
-        for b in batches:
-            for part in slices(b, 1):
-                yield pa.record_batch([part.column(0), pa.array([i + last for i in encoder.encode(part.column(1).to_pylist())], pa.binary())], ["key", "ids"])
-        encoder.forget()
+        encoder, last = _library_encoder(file, kind), np.array([end], kind).tobytes()
+        for part in gathered(batches, 1, MOST_TEXT):
+            spans = np.searchsorted(edges, part.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+            ids = [i + last for i in encoder.encode(part.column(1).to_pylist())]
+            counts = [len(i) // kind.itemsize for i in ids]
+            yield pa.record_batch([pa.array(spans, pa.int32()), part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], ["span", "key", "n", "ids"])
 
-    return ranged.mapInArrow(of_task, "key long, ids binary")
+    texts = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    return texts.mapInArrow(of_task, "span int, key long, n long, ids binary")
 
 
 def corpus_files(documents: DataFrame, definition: str, end: int, path: str, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Tokenize a corpus and write its files to `path`; returns the code lengths that decode them."""
     with open(definition, encoding="utf-8") as f:
         vocabulary = 1 + max(end, *Tokenizer.from_str(f.read()).get_vocab().values())
-    ordered = ordered_ids(tokenized(documents, definition, end, key, text), "key", "ids")
-    lengths = code_lengths(id_counts(ordered, vocabulary))
-    write_files(ordered, lengths, path)
+    encoded = stored(tokenized(documents, definition, end, vocabulary, key, text), "token_ids")
+    lengths = code_lengths(id_counts(encoded, vocabulary))
+    write_files(encoded, vocabulary, lengths, path)
     return lengths
 
 

@@ -18,7 +18,7 @@ _WHILE_STORING = {
 
 
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
+def storing(spark: SparkSession) -> Iterator[None]:
     """The settings under which tables are stored."""
     before = {name: spark.conf.get(name, None) for name in _WHILE_STORING}
     for name, value in _WHILE_STORING.items():
@@ -37,7 +37,7 @@ def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_folder(spark, label)
-    with _storing(spark):
+    with storing(spark):
         df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -50,7 +50,7 @@ class StoredParts:
         spark.createDataFrame([], schema).write.parquet(self._path)
 
     def add(self, rows: DataFrame) -> None:
-        with _storing(self._spark):
+        with storing(self._spark):
             rows.write.mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:

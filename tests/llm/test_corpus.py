@@ -123,6 +123,14 @@ def test_token_ids_and_files(spark, docs, tmp_path):
         at += len(ids) + 1
 
 
+def test_texts_are_tokenized_where_they_are_read(spark, docs):
+    encoded = huffman.tokenized(docs, BPE, 2, 50257).select("key", "ids")
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "rangepartitioning" not in plan
+    library = Tokenizer.from_file(BPE)
+    assert {r["key"]: np.frombuffer(r["ids"], "<u2").tolist() for r in encoded.collect()} == {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in TEXTS.items()}
+
+
 def test_small_batches_are_encoded_together():
     batches = [pa.record_batch([[i], ["x" * n]], ["key", "text"]) for i, n in enumerate([3, 4, 0, 50, 1])]
     got = [b.column(0).to_pylist() for b in bpe.gathered(iter(batches), 1, 40)]
