@@ -4,7 +4,8 @@ Each batch of rows changes only what it concerns. Its tracking records are put t
 the stored logs, and their combinations are merged into the stored stage by subsession. The
 visitors of those subsessions are then attributed anew from all their stored subsessions: their
 published rows are updated, added, or removed when a visitor turns out to be excluded. Stored
-tables are bucketed, by tracking record or visitor, and only touched buckets are rewritten.
+tables are bucketed, by tracking record or visitor. New rows are added to the buckets of the logs;
+of the stage and the visitors, only touched buckets are rewritten.
 
 Rows may arrive in any order, however late, and repeatedly. A batch that is replayed after a
 crash changes nothing, because every step merges the same values again. Readers see each table
@@ -80,7 +81,7 @@ class MaintainedExposures:
         relevant = {log: self._relevant(log, rows) for log, rows in arrived.items()}
         buckets: set[int] = set()
         for log in self._logs.keys() & relevant.keys():
-            buckets.update(self._logs[log].update(relevant[log], lambda old, new: old.unionByName(new.select(*old.columns)).distinct()))
+            buckets.update(self._logs[log].append(relevant[log].distinct()))
         # A stored table is read in as many tasks as its size asks for; a cached one keeps every
         # shuffle partition, however small, and passes them on to each step that reads it.
         changed = f"{self.folder}/changed/{uuid.uuid4().hex}"

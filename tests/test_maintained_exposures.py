@@ -11,7 +11,7 @@ from exposure_engine.operators import incremental
 from exposure_engine.operators.exposures import stage_columns
 from exposure_engine.operators.reports import publication_changes
 from exposure_engine.plans.visitor_table import build_stages
-from exposure_engine.sources.bucketed import BucketedTable
+from exposure_engine.sources.bucketed import MOST_PARTS, BucketedTable
 from exposure_engine.streaming.exposures import RECORD_LOGS, LateTouchEffect, MaintainedExposures, run_on_arrivals
 from test_worked_example import SPEC
 
@@ -89,6 +89,33 @@ def test_a_change_rewrites_only_its_buckets(spark, tmp_path):
     assert table.read(touched).count() == 0 and table.read().count() < 100
 
 
+def test_added_rows_leave_stored_ones_alone(spark, tmp_path):
+    schema = spark.createDataFrame([], "id long, n long").schema
+    table = BucketedTable(spark, str(tmp_path), schema, "id", 2)
+    assert table.append(spark.createDataFrame([], schema)) == [] and table.read().count() == 0
+    table.replace(spark.createDataFrame([(1, 0), (None, 0)], schema), [0, 1])
+    # earlier manifests name a single folder for each bucket
+    table._manifest.change(lambda folders: {b: parts[0] for b, parts in folders.items()})
+    stored = set(table.read().inputFiles())
+    for n in range(1, MOST_PARTS):
+        touched = table.append(spark.createDataFrame([(1, n // 2)], schema))
+        assert len(touched) == 1 and stored < set(table.read().inputFiles())
+    assert table.read(touched).where("id = 1").count() == MOST_PARTS
+    table.append(spark.createDataFrame([(1, 1)], schema))  # one part too many: all are put together, without repeats
+    assert len(table.read(touched).inputFiles()) == 1
+    assert rows_of(table.read()) == sorted([(None, 0), *((1, n) for n in range(MOST_PARTS // 2))], key=repr)
+
+
+def test_a_batch_does_not_rewrite_the_stored_logs(spark, example, tmp_path):
+    kept = MaintainedExposures(spark, example, SPEC, str(tmp_path), buckets=2)
+    kept.apply(_part(example, F.col("treatment_tracking_id") % 2 == 0))
+    before = {log: set(table.read().inputFiles()) for log, table in kept._logs.items()}
+    kept.apply(_part(example, F.lit(True)))  # rows of the first batch arrive again
+    for log, table in kept._logs.items():
+        assert before[log] and before[log] < set(table.read().inputFiles())
+    assert rows_of(kept.visitors()) == rows_of(build_stages(example, SPEC).published)
+
+
 def test_a_small_batch_is_passed_on_in_few_parts(spark, example, tmp_path, monkeypatch):
     parts, refresh = [], MaintainedExposures._refresh
     monkeypatch.setattr(MaintainedExposures, "_refresh", lambda self, changes: (parts.append(changes.rdd.getNumPartitions()), refresh(self, changes)))
