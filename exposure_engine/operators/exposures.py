streaming_late_touch_reattribution: touches in time and late ones are put together at once

Symptom: every batch of touches read the assignments, their variants, subsessions and sessions twice, once for touches in time and once for the few late ones.
Evidence: on the small input, 3,800,378 rows read, 187 table scans, 180 exchanges and 47 MB shuffled; subsessions and sessions were scanned eight times for four batches.
Fix: all touches of a batch meet the other tables in one pass that groups by whether they came in time; only the resulting stage rows are told apart. Such groups are a new setting of the experiment's spec and need mode 'touched'.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1187 s, shuffle 5.76 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.23 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4719 -> 3345 s, shuffle 37.02 -> 29.65 GB, spill 0.00 -> 0.00 GB, read 25.42 -> 19.30 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1997 -> 1997 MB; with hot keys, at 1 GB of input CPU 1500 -> 1202 s, shuffle 5.75 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -113,7 +113,8 @@ def combinations(sources: Sources, spec: ExperimentSpec, after: dt.datetime | No
         assigned_variants(sources, spec.feature_id), "treatment_tracking_id"
     )
     if spec.touched:
-        c = c.join(first_touches(sources.touches, spec.feature_id, keys), ["treatment_tracking_id", *keys])
+        touches = first_touches(sources.touches, spec.feature_id, [*keys, *spec.touch_groups])
+        c = c.join(touches, ["treatment_tracking_id", *keys])
     else:
         c = c.withColumn("first_touch", F.lit(None).cast("timestamp_ntz"))
     subs = sources.subsessions.select("subsession_id", "session_id", "partner_program_promo_id")

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from exposure_engine.operators.exposures import combinations, experiment_keys, finish_stage
 from exposure_engine.sources.schemas import STORED_STAGE
@@ -24,10 +25,13 @@ _KEYS = ["feature_id", "subsession_id"]
 
 
 def stage_with_variants(sources: Sources, spec: ExperimentSpec, after: dt.datetime | None = None) -> DataFrame:
-    """The subsession stage of the window (or of its part after `after`), ready to be stored or merged."""
-    keys = experiment_keys(spec)
+    """The subsession stage of the window (or of its part after `after`), ready to be stored or merged.
+
+    With spec.touch_groups, each group of touches has a stage of its own, told apart by these columns.
+    """
+    keys, groups = experiment_keys(spec), spec.touch_groups
     feature = [] if keys else [F.max("feature_id").alias("feature_id")]
-    per_subsession = combinations(sources, spec, after).groupBy(*keys, "subsession_id").agg(
+    per_subsession = combinations(sources, spec, after).groupBy(*keys, *groups, "subsession_id").agg(
         *feature,
         *[F.max(c).alias(c) for c in (*_LARGEST, "session_id", "partner_program_promo_id")],
         F.min("first_touch" if spec.touched else "recorded_date").alias("first_exposure"),
@@ -36,7 +40,8 @@ def stage_with_variants(sources: Sources, spec: ExperimentSpec, after: dt.dateti
         F.collect_set("feature_value_id").alias("variants"),
     )
     counted = per_subsession.withColumn("fv_count", F.size("variants"))
-    return conform(finish_stage(counted, sources, spec, keys, extra=["variants"]), STORED_STAGE)
+    stored = StructType([*STORED_STAGE, *[sources.touches.schema[c] for c in groups]])
+    return conform(finish_stage(counted, sources, spec, keys, extra=["variants", *groups]), stored)
 
 
 def merge_stages(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ class ExperimentSpec:
     clean_sessions_only  drop excluded sessions before the stage, so visitors survive on clean ones
     drop_alt_control     drop visitors whose first subsession carries the alternate control
     run_ts          the record_update_stamp of every published row
+    touch_groups    columns of the touches by which a stage to be stored is kept apart, for
+                    example whether they came in time
     """
 
     feature_id: int | None
@@ -54,6 +56,7 @@ class ExperimentSpec:
     drop_alt_control: bool = False
     run_ts: dt.datetime | None = None
     pages_text: str | None = None
+    touch_groups: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -64,6 +67,8 @@ class ExperimentSpec:
             raise ValueError(f"unknown page_window {self.page_window!r}")
         if self.first_by not in (FIRST_BY_SUBSESSION, FIRST_BY_TIME):
             raise ValueError(f"unknown first_by {self.first_by!r}")
+        if self.touch_groups and not self.touched:
+            raise ValueError(f"touch_groups need mode {TOUCHED!r}, got {self.mode!r}")
         object.__setattr__(self, "pages", tuple(int(p) for p in self.pages))
 
     @property

@@ -85,8 +85,9 @@ class MaintainedExposures:
         # A stored table is read in as many tasks as its size asks for; a cached one keeps every
         # shuffle partition, however small, and passes them on to each step that reads it.
         changed = f"{self.folder}/changed/{uuid.uuid4().hex}"
-        incremental.stage_with_variants(self._sources_of(relevant, sorted(buckets)), self.spec).write.parquet(changed)
-        yield self.spark.read.schema(STORED_STAGE).parquet(changed)
+        stage = incremental.stage_with_variants(self._sources_of(relevant, sorted(buckets)), self.spec)
+        stage.write.parquet(changed)
+        yield self.spark.read.schema(stage.schema).parquet(changed)
         FileSystem(self.spark).delete_own(changed)
 
     def _sources_of(self, arrived: dict[str, DataFrame], buckets: list[int]) -> Sources:
@@ -141,12 +142,14 @@ class LateTouchEffect:
     The published visitors are maintained without late touches. Exposures by late touches are a
     stage of their own, and the visitors they concern are also published with them; all others
     are the same either way. A touch is late if it was created more than `grace` after the first
-    assignment of its tracking record.
+    assignment of its tracking record. All touches of a batch meet the other tables together, and
+    only the resulting stage rows are told apart.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, spec: ExperimentSpec, folder: str, grace: dt.timedelta, buckets: int = 64) -> None:
         self.spark, self.folder, self._buckets = spark, folder, buckets
-        self._on_time = MaintainedExposures(spark, sources, spec, f"{folder}/on_time", ("touches",), buckets)
+        apart = spec.replace(touch_groups=("on_time",))
+        self._on_time = MaintainedExposures(spark, sources, apart, f"{folder}/on_time", ("touches",), buckets)
         self._late = BucketedTable(spark, f"{folder}/late", STORED_STAGE, "real_visitor_id", buckets)
         self._revised = BucketedTable(spark, f"{folder}/revised", VISITOR_TABLE, "visitor_id", buckets)
         deadline = F.min("recorded_date") + F.make_dt_interval(secs=F.lit(grace.total_seconds()))
@@ -159,9 +162,9 @@ class LateTouchEffect:
         judged = touches.join(self._deadlines, _RECORD).select(*touches.columns, on_time.alias("on_time"))
         judged.write.parquet(timed)
         rows = self.spark.read.schema(judged.schema).parquet(timed)
-        self._on_time.apply({"touches": rows.where("on_time").drop("on_time")})
-        with self._on_time.changes_of({"touches": rows.where("not on_time").drop("on_time")}) as changes:
-            self._late.update(changes, incremental.merge_stages)
+        with self._on_time.changes_of({"touches": rows}) as changes:
+            self._on_time._refresh(changes.where("on_time"))
+            self._late.update(changes.where("not on_time"), incremental.merge_stages)
         self._revised.replace(self._on_time.visitors_with(self._late.read()), list(range(self._buckets)))
         FileSystem(self.spark).delete_own(timed)
 

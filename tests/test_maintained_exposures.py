@@ -76,6 +76,21 @@ def test_each_touch_is_put_together_once(spark, example, tmp_path, monkeypatch):
     assert rows_of(effect.changes()) == rows_of(publication_changes(before, after))
 
 
+def test_touches_in_time_and_late_ones_are_put_together_at_once(spark, example, tmp_path, monkeypatch):
+    calls, whole = [], incremental.stage_with_variants
+    monkeypatch.setattr(incremental, "stage_with_variants", lambda sources, spec: (calls.append(1), whole(sources, spec))[1])
+    # every touch comes twice, and once more a month later
+    later = example.touches.withColumn("created", F.col("created") + F.expr("INTERVAL 30 DAYS"))
+    touches = example.touches.unionAll(example.touches).unionAll(later)
+    effect = LateTouchEffect(spark, example, SPEC.replace(feature_id=None), str(tmp_path), dt.timedelta(days=2), buckets=2)
+    effect.apply({"touches": touches})
+    assert len(calls) == 1
+    first = example.assignments.groupBy("treatment_tracking_id").agg(F.min("recorded_date").alias("first"))
+    on_time = touches.join(first, "treatment_tracking_id").where(F.col("created") <= F.col("first") + F.expr("INTERVAL 2 DAYS"))
+    before, after = (build_stages(example.with_table("touches", t), SPEC.replace(feature_id=None)).published for t in (on_time.select(*touches.columns), touches))
+    assert rows_of(effect.changes()) == rows_of(publication_changes(before, after))
+
+
 def test_a_change_rewrites_only_its_buckets(spark, tmp_path):
     schema = spark.range(0).selectExpr("id", "id AS n").schema
     table = BucketedTable(spark, str(tmp_path), schema, "id", 8)
